@@ -1,6 +1,9 @@
 """Column expressions shared by the jobs: text parsing and exact decimal rounding."""
 
-from tillroll.functions.parse import (  # noqa: F401
+from tillroll.functions.decimals import margin_pct, round_mean, round_ratio
+from tillroll.functions.parse import (
     int_literal, is_int_literal, is_plain_decimal, iso_date, natural_key, plain_decimal, yn_flag,
 )
-from tillroll.functions.decimals import margin_pct, round_ratio, round_mean  # noqa: F401
+
+__all__ = ["int_literal", "is_int_literal", "is_plain_decimal", "iso_date", "margin_pct",
+           "natural_key", "plain_decimal", "round_mean", "round_ratio", "yn_flag"]

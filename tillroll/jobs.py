@@ -8,10 +8,17 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import kpis, quality, reports
-from tillroll.sources.tables import read_check_log, read_warehouse
+from tillroll.plans import kpis, loads, pipeline, quality, reports
+from tillroll.session import new_workspace
+from tillroll.sources.store import adopt_folder
+from tillroll.sources.tables import (
+    Staging, read_check_log, read_staging, read_table, read_warehouse,
+)
 
 
 # Reports -------------------------------------------------------------------
@@ -138,3 +145,96 @@ def dq_latest_results(spark: SparkSession, folder: str) -> DataFrame:
 def dq_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of checks passing and records failed per check run."""
     return quality.dq_pass_rate(read_check_log(spark, folder))
+
+
+# Loads ---------------------------------------------------------------------
+
+def _staged_run_ts(staging: Staging) -> datetime:
+    """Default run time of a load: the latest staged delivery (reproducible reruns)."""
+    latest = [df.agg(F.max("load_datetime")).first()[0]
+              for df in (staging.date, staging.supplier, staging.product, staging.store,
+                         staging.sale)]
+    return max(t for t in latest if t is not None)
+
+
+def _write_step(spark: SparkSession, result: loads.LoadResult, purpose: str) -> DataFrame:
+    """Write a step's table and rejects to a fresh workspace; return the written table."""
+    ws = new_workspace(spark, purpose)
+    result.table.write.mode("overwrite").parquet(f"{ws}/{result.step}")
+    result.rejects.write.mode("overwrite").parquet(f"{ws}/rejects")
+    return spark.read.parquet(f"{ws}/{result.step}")
+
+
+def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """New calendar: every current day plus accepted staged days."""
+    result = loads.load_dim_date(read_table(spark, folder, "stage_date"),
+                                 read_table(spark, folder, "wh_date"))
+    return _write_step(spark, result, "load-dim-date").select(*loads.DATE_COLUMNS)
+
+
+def load_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier dimension after the staged upserts."""
+    staging = read_staging(spark, folder)
+    result = loads.load_dim_supplier(staging.supplier, read_table(spark, folder, "wh_supplier"),
+                                     _staged_run_ts(staging))
+    return _write_step(spark, result, "load-dim-supplier").select(
+        "supplier_key", *loads.supplier_spec().columns)
+
+
+def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension after the staged upserts, with catalogue margin."""
+    staging = read_staging(spark, folder)
+    result = loads.load_dim_product(staging.product, read_table(spark, folder, "wh_product"),
+                                    _staged_run_ts(staging))
+    cols = loads.product_spec().columns
+    return _write_step(spark, result, "load-dim-product").select(
+        "product_key", *cols[:8], "margin_pct", *cols[8:])
+
+
+def load_dim_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store dimension after the staged upserts."""
+    staging = read_staging(spark, folder)
+    result = loads.load_dim_store(staging.store, read_table(spark, folder, "wh_store"),
+                                  _staged_run_ts(staging))
+    return _write_step(spark, result, "load-dim-store").select(
+        "store_key", *loads.store_spec().columns)
+
+
+def _fact_result(spark: SparkSession, folder: str) -> loads.LoadResult:
+    staging = read_staging(spark, folder)
+    wh = read_warehouse(spark, folder)
+    return loads.load_fact_sales(staging.sale, wh.sale, wh.date, wh.product, wh.store,
+                                 _staged_run_ts(staging))
+
+
+def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale rows appended by the fact load against the current dimensions."""
+    return _write_step(spark, _fact_result(spark, folder), "load-fact-sales").drop(
+        "dw_insert_datetime")
+
+
+def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged sale lines the fact load does not append, with the first reason."""
+    return _fact_result(spark, folder).rejects
+
+
+def fact_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: loaded + skipped + rejected = distinct staged lines."""
+    return loads.reconcile_fact_load(_fact_result(spark, folder).extra["lines"])
+
+
+def full_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every staged delivery to the warehouse; rows per table before and after."""
+    store = adopt_folder(spark, folder, new_workspace(spark, "warehouse"))
+    staging = read_staging(spark, folder)
+    return pipeline.full_warehouse_load(spark, staging, store, _staged_run_ts(staging))
+
+
+def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows inserted and updated per load step of a full warehouse load."""
+    summary = full_warehouse_load(spark, folder)
+    return summary.select(
+        F.col("table_name").alias("step"),
+        F.inline(F.array(
+            F.struct(F.lit("insert").alias("action"), F.col("inserted").alias("rows")),
+            F.struct(F.lit("update").alias("action"), F.col("updated").alias("rows")))))

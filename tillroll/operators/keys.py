@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
+
 _PART = "_range_part"
 
 
@@ -20,6 +22,7 @@ def number_rows(df: DataFrame, order_cols: list[Column | str], key: str,
                 base: Column | int = 0, parts: int | None = None) -> DataFrame:
     """Append ``key`` = base + position of the row in ``order_cols`` order (from 1)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = (df.repartitionByRange(parts, *ordered)

@@ -13,11 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import kpis, loads, pipeline, quality, reports
+from tillroll.operators import constraints
+from tillroll.plans import admin, cleansing, kpis, loads, pipeline, quality, reports
 from tillroll.session import new_workspace
+from tillroll.sources import staging
 from tillroll.sources.store import adopt_folder
 from tillroll.sources.tables import (
-    Staging, read_check_log, read_staging, read_table, read_warehouse,
+    STAGE_TABLES, Staging, read_check_log, read_staging, read_table, read_warehouse, table_path,
 )
 
 
@@ -233,8 +235,168 @@ def full_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows inserted and updated per load step of a full warehouse load."""
     summary = full_warehouse_load(spark, folder)
-    return summary.select(
+    per_action = summary.select(
         F.col("table_name").alias("step"),
         F.inline(F.array(
             F.struct(F.lit("insert").alias("action"), F.col("inserted").alias("rows")),
             F.struct(F.lit("update").alias("action"), F.col("updated").alias("rows")))))
+    # The calendar is insert-only and the fact append-only: they have no update action.
+    return per_action.where(~((F.col("action") == "update")
+                              & F.col("step").isin("dim_date", "fact_sales")))
+
+
+# Typing and validation ---------------------------------------------------------
+
+def lenient_cast_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged sale lines typed leniently (bad numbers become null)."""
+    return cleansing.lenient_cast_sales(read_table(spark, folder, "stage_sale"))
+
+
+def strict_cast_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged values that a strict cast rejects."""
+    return cleansing.strict_cast_violations(read_table(spark, folder, "stage_sale"),
+                                            read_table(spark, folder, "stage_date"))
+
+
+def yn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw Y/N flag values of the staging tables and their parsed booleans."""
+    return cleansing.yn_flags({t: read_table(spark, folder, t) for t in cleansing.FLAG_COLUMNS})
+
+
+def parseable_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged product lines split into accepted lines and rejects with a reason."""
+    return cleansing.parseable_products(read_table(spark, folder, "stage_product"))
+
+
+def catalogue_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue margin of every product."""
+    return cleansing.catalogue_margin(read_table(spark, folder, "wh_product"))
+
+
+def collated_key_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged product and store ids resolved to surrogate keys."""
+    return cleansing.collated_key_match(read_table(spark, folder, "stage_sale"),
+                                        read_table(spark, folder, "wh_product"),
+                                        read_table(spark, folder, "wh_store"))
+
+
+def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows breaking the declared not-null, key, reference and length rules."""
+    names = ["wh_sale", "wh_product", "wh_store", "wh_supplier", "wh_date"]
+    return constraints.rule_violations({n: read_table(spark, folder, n) for n in names})
+
+
+# Housekeeping ----------------------------------------------------------------
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five warehouse tables."""
+    return admin.row_counts({"fact_sales": read_table(spark, folder, "wh_sale"),
+                             "dim_product": read_table(spark, folder, "wh_product"),
+                             "dim_store": read_table(spark, folder, "wh_store"),
+                             "dim_date": read_table(spark, folder, "wh_date"),
+                             "dim_supplier": read_table(spark, folder, "wh_supplier")})
+
+
+def staging_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the five staging tables."""
+    return admin.row_counts({f"staging.{t}": read_table(spark, folder, name)
+                             for t, name in STAGE_TABLES.items()})
+
+
+def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the namespaces and the eleven empty tables in a fresh location."""
+    return admin.warehouse_init(spark, new_workspace(spark, "warehouse-init"))
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the six reports and the latest-results view for SQL."""
+    return admin.register_views(spark, read_warehouse(spark, folder),
+                                read_check_log(spark, folder))
+
+
+def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rewritten partitioned by year and month."""
+    return admin.fact_layout(spark, read_table(spark, folder, "wh_sale"),
+                             f"{new_workspace(spark, 'fact-layout')}/fact_sales")
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of existing products and new keys for new staged products."""
+    return admin.surrogate_keys(read_table(spark, folder, "stage_product"),
+                                read_table(spark, folder, "wh_product"))
+
+
+def dedupe_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """One staged sale line per sale id, from the latest delivery."""
+    return admin.dedupe_staging(read_table(spark, folder, "stage_sale"))
+
+
+def audit_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged product ids inserted with declared defaults."""
+    staged = read_table(spark, folder, "stage_product")
+    return admin.audit_defaults(staged, _staged_run_ts(read_staging(spark, folder)))
+
+
+def staging_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay sale deliveries into a staging table, each replacing the previous one."""
+    staged = read_table(spark, folder, "stage_sale")
+    path = f"{new_workspace(spark, 'staging-reload')}/fact_sales"
+    return staging.replay_deliveries(spark, staged, path)
+
+
+# Data-quality runs and fault injection -------------------------------------------
+
+def _now() -> datetime:
+    return datetime.now().replace(microsecond=0)
+
+
+def dq_run_and_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ten checks once and append them to a copy of the check log."""
+    log_path = f"{new_workspace(spark, 'check-log')}/check_log"
+    base = read_check_log(spark, folder)
+    return quality.run_and_log(spark, read_warehouse(spark, folder), base, log_path, _now())
+
+
+def _inject(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    prefix, first, overrides = admin.injection(kind)
+    sale = read_table(spark, folder, "wh_sale")
+    rows = admin.injected_copies(sale, prefix, first, overrides, _now())
+    path = f"{new_workspace(spark, 'inject')}/fact_sales"
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("sale_key", "dw_insert_datetime")
+
+
+def inject_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of the first 50 facts as BAD1.. with revenue negated."""
+    return _inject(spark, folder, "negative_revenue")
+
+
+def inject_zero_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of the first 30 facts as ZQT1.. with quantity 0."""
+    return _inject(spark, folder, "zero_quantity")
+
+
+def inject_bad_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of the first 20 facts as DSC1.. with discount 150."""
+    return _inject(spark, folder, "bad_discount")
+
+
+def fault_injection_drill(spark: SparkSession, folder: str) -> DataFrame:
+    """Inject the three faults, run and log the checks, read the latest results."""
+    ws = new_workspace(spark, "fault-drill")
+    wh = read_warehouse(spark, folder)
+    ts = _now()
+    fact_paths = [table_path(folder, "wh_sale")]
+    for kind in ("negative_revenue", "zero_quantity", "bad_discount"):
+        prefix, first, overrides = admin.injection(kind)
+        current = spark.read.parquet(*fact_paths)
+        out = f"{ws}/injected/{kind}"
+        admin.injected_copies(current, prefix, first, overrides, ts).write.mode(
+            "overwrite").parquet(out)
+        fact_paths.append(out)
+    wh = wh.with_tables(sale=spark.read.parquet(*fact_paths))
+    log_path = f"{ws}/check_log"
+    quality.run_and_log(spark, wh, read_check_log(spark, folder), log_path, ts)
+    log = read_check_log(spark, folder).unionByName(spark.read.parquet(log_path),
+                                                    allowMissingColumns=True)
+    return quality.dq_latest_results(log).drop("run_datetime")

@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.constraints import require_unique
-from tillroll.plans import loads
+from tillroll.plans import loads, quality
+from tillroll.plans.admin import row_counts
+from tillroll.schemas import STAGE_COLUMNS
+from tillroll.sources.csv import csv_by_name, stage_file
 from tillroll.sources.store import WarehouseStore
-from tillroll.sources.tables import Staging
+from tillroll.sources.tables import STAGE_TABLES, Staging
 
 STEPS = ["dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales"]
 SUMMARY_SCHEMA = ("table_name string, rows_before bigint, inserted bigint, updated bigint, "
@@ -147,3 +150,32 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
 def last_run_folders(store: WarehouseStore, published_version: int) -> RunFolders:
     """Folders of the run that published ``published_version``."""
     return RunFolders(f"{store.root}/_runs/from-v{published_version - 1}")
+
+
+def end_to_end_run(spark: SparkSession, csv_folder: str, store: WarehouseStore,
+                   run_ts: datetime) -> DataFrame:
+    """Stage the five CSV exports, load the warehouse, run and log the checks, count rows.
+
+    Files are ``<csv_folder>/<staging table>.csv`` (for example ``stage_sale.csv``),
+    staged by header name.  An export carrying ``load_datetime`` keeps its deliveries
+    apart.  Staging and loading publish nothing until they finish, so a failure
+    there leaves the warehouse and the check log unchanged; a failing check does
+    not stop the run.  Returns ``table_name, row_count`` per warehouse table.
+    """
+    staged = {}
+    for step, name in STAGE_TABLES.items():
+        staged[step] = stage_file(spark, csv_by_name, f"{csv_folder}/{name}.csv",
+                                  STAGE_COLUMNS[step], run_ts,
+                                  f"{store.root}/staging/{name}", keep_file_load_time=True)
+    staging = Staging(staged["dim_date"], staged["dim_supplier"], staged["dim_product"],
+                      staged["dim_store"], staged["fact_sales"])
+    full_warehouse_load(spark, staging, store, run_ts)
+    paths = store.paths()
+    wh = store.warehouse()
+    log_out = f"{store.root}/check_log/run-{run_ts:%Y%m%dT%H%M%S%f}"
+    quality.run_and_log(spark, wh, spark.read.parquet(*paths["check_log"]), log_out, run_ts)
+    paths["check_log"] = list(paths["check_log"]) + [log_out]
+    store.publish(paths)
+    final = store.warehouse()
+    return row_counts(final.as_dict(), column="table_name").withColumnRenamed("rows",
+                                                                              "row_count")

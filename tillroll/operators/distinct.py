@@ -1,0 +1,56 @@
+"""Exact distinct counts of a nearly unique id per group, without a wide shuffle.
+
+``count(distinct sale_id)`` per group makes Spark shuffle every (group keys,
+sale_id) pair: partial aggregation cannot shrink a nearly unique key, so the
+first exchange carries every fact row with all its group keys.
+
+Here only the id column is shuffled, to find the ids held by more than one
+row.  Rows whose id is held once can be counted with a plain (map-side
+combined) count; only rows of repeated ids need a distinct count, and those
+are few.  The repeated ids are broadcast only when their number is proven
+small; otherwise the plain distinct count is used.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.joins import has_at_most
+
+REPEATED_IDS_MAX = 1_000_000
+
+
+def repeated_ids(ids: DataFrame, id_col: str) -> DataFrame:
+    """Non-null ids held by two or more rows of ``ids``."""
+    return (ids.select(id_col).where(F.col(id_col).isNotNull()).groupBy(id_col)
+            .agg(F.count(F.lit(1)).alias("_held")).where("_held > 1").select(id_col))
+
+
+def group_with_distinct(rows: DataFrame, keys: list[str], id_col: str, out: str,
+                        aggs: list[Column], id_source: DataFrame | None = None,
+                        max_repeated: int = REPEATED_IDS_MAX) -> DataFrame:
+    """``rows.groupBy(keys).agg(count_distinct(id_col).alias(out), *aggs)``, computed cheaply.
+
+    ``id_source`` is a table whose id column covers every id in ``rows`` (for
+    example the fact before dimension joins); its repeated ids are computed from
+    that one column.  Group keys compare null-safely, as in GROUP BY.
+    """
+    source = id_source if id_source is not None else rows
+    repeated = repeated_ids(source, id_col)
+    if not has_at_most(repeated, max_repeated):
+        return rows.groupBy(*keys).agg(F.count_distinct(id_col).alias(out), *aggs)
+    marked = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), id_col,
+                       "left")
+    single = F.count_if(F.col(id_col).isNotNull() & F.col("_repeated").isNull())
+    main = marked.groupBy(*keys).agg(single.alias("_single"), *aggs)
+    multi = (marked.where(F.col("_repeated")).groupBy(*keys)
+             .agg(F.count_distinct(id_col).alias("_multi")))
+    multi = multi.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_multi")
+    same = reduce(lambda a, b: a & b, [main[k].eqNullSafe(multi[f"_k_{k}"]) for k in keys])
+    joined = main.join(F.broadcast(multi), same, "left")
+    counted = (F.col("_single") + F.coalesce(F.col("_multi"), F.lit(0))).cast("long")
+    agg_names = [c for c in main.columns if c not in keys and c != "_single"]
+    return joined.select(*keys, counted.alias(out), *agg_names)

@@ -1,8 +1,10 @@
 """Surrogate keys: dense, ordered numbering without a single-partition window.
 
 ``number_rows`` gives each row ``base + 1, base + 2, ...`` in the order of
-``order_cols`` (which must be unique per row).  A global ``row_number()`` would
-pull every row into one task; instead rows are range-partitioned on the order,
+``order_cols`` (which must be unique per row).  When the rows are proven few
+(at most ``SMALL_ROWS``) one task numbers them with ``row_number()``.  Beyond
+that a global ``row_number()`` would pull every row into one task; instead rows
+are range-partitioned on the order,
 each range counts its rows, the (small) table of counts becomes per-range
 offsets, and rows are numbered within their range.  The range boundaries are
 fixed by a checkpoint so a retried task renumbers identically.
@@ -13,18 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import has_at_most
 from tillroll.session import checkpoint_root
 
 _PART = "_range_part"
+SMALL_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order_cols: list[Column | str], key: str,
                 base: Column | int = 0, parts: int | None = None) -> DataFrame:
     """Append ``key`` = base + position of the row in ``order_cols`` order (from 1)."""
     spark = df.sparkSession
+    ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
+    if has_at_most(df, SMALL_ROWS):
+        return df.withColumn(key, (base_col + F.row_number().over(Window.orderBy(*ordered)))
+                             .cast("long"))
     checkpoint_root(spark)
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = (df.repartitionByRange(parts, *ordered)
               .withColumn(_PART, F.spark_partition_id())
               .checkpoint(eager=True))
@@ -33,7 +41,6 @@ def number_rows(df: DataFrame, order_cols: list[Column | str], key: str,
         _PART,
         (F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
     within = Window.partitionBy(_PART).orderBy(*ordered)
     return (ranged.join(F.broadcast(offsets), _PART)
             .withColumn(key, (base_col + F.coalesce(F.col("_offset"), F.lit(0))

@@ -1,8 +1,8 @@
 """The full warehouse load: calendar, supplier, product and store merges, then
 the fact append, as one restartable run.
 
-Each step reads the tables the earlier steps produced, validates its output
-and writes it to the run's own folder, then records the step as done.  The
+Each step reads the tables the earlier steps produced, writes its output to
+the run's own folder, validates what it wrote, then records the step as done.  The
 warehouse itself changes only when every step is done: a new manifest version
 (see :mod:`tillroll.sources.store`) points the dimensions at their new
 snapshots and adds the appended fact batch.  A stopped run is resumed by
@@ -80,6 +80,15 @@ def _validate(step: str, table: DataFrame) -> None:
         require_unique(table, [spec.surrogate_key], step)
 
 
+def _counts(result: loads.LoadResult, rejected: DataFrame) -> dict[str, int]:
+    """Inserted, updated and rejected counts of a step in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("what"), "n")
+             for name, df in (("inserted", result.inserted), ("updated", result.updated),
+                              ("rejected", rejected))]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()
+    return {r["what"]: int(r["n"]) for r in rows}
+
+
 def _run_step(step: str, staging: Staging, tables: dict[str, DataFrame],
               run_ts: datetime) -> loads.LoadResult:
     if step == "dim_date":
@@ -115,20 +124,20 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
         out = folders.output(step)
         if step not in done:
             result = _run_step(step, staging, tables, run_ts)
-            _validate(step, result.table)
             result.table.write.mode("overwrite").parquet(out)
+            # Checked on the run's own copy: nothing is published until every step passes.
+            _validate(step, spark.read.parquet(out))
             result.rejects.write.mode("overwrite").parquet(folders.rejects(step))
             if step == "fact_sales":
                 result.extra["lines"].write.mode("overwrite").parquet(folders.lines())
             written = spark.read.parquet(out)
             before = tables[step].count()
-            inserted = result.inserted.count()
             rejected = spark.read.parquet(folders.rejects(step))
             if step == "fact_sales":
                 rejected = rejected.where(~F.col("reason").isin(*loads.SKIP_REASONS))
-            record = {"step": step, "rows_before": before, "inserted": inserted,
-                      "updated": result.updated.count(), "rejected": rejected.count(),
-                      "rows_after": before + inserted}
+            counts = _counts(result, rejected)
+            record = {"step": step, "rows_before": before, **counts,
+                      "rows_after": before + counts["inserted"]}
             if step != "fact_sales" and written.count() != record["rows_after"]:
                 raise RuntimeError(f"{step}: snapshot row count does not add up")
             _mark_done(spark, folders, record)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.decimals import margin_pct, round_mean, round_ratio
+from tillroll.operators.distinct import group_with_distinct
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.ranking import dense_rank_desc
 from tillroll.sources.tables import Warehouse
@@ -56,8 +57,7 @@ def sales_monthly(wh: Warehouse) -> DataFrame:
                 ["state", "city", "store_type"], ["category", "subcategory", "brand"],
                 ["channel", "payment_method", "sale_id", "quantity", "revenue_aud", "cost_aud",
                  "gross_profit_aud", "gst_aud", "discount_pct", "net_unit_price"])
-    agg = rows.groupBy(*SALES_MONTHLY_KEYS).agg(
-        F.count_distinct("sale_id").alias("transaction_count"),
+    agg = group_with_distinct(rows, SALES_MONTHLY_KEYS, "sale_id", "transaction_count", [
         F.sum("quantity").cast("long").alias("units_sold"),
         _sum("revenue_aud").alias("total_revenue_aud"),
         _sum("cost_aud").alias("total_cost_aud"),
@@ -65,7 +65,7 @@ def sales_monthly(wh: Warehouse) -> DataFrame:
         _sum("gst_aud", T.DecimalType(20, 2)).alias("total_gst_aud"),
         F.sum("discount_pct").alias("_disc_sum"), F.count("discount_pct").alias("_disc_n"),
         F.sum("net_unit_price").alias("_price_sum"), F.count("net_unit_price").alias("_price_n"),
-    )
+    ], id_source=wh.sale)
     return agg.select(
         *SALES_MONTHLY_KEYS, "transaction_count", "units_sold", "total_revenue_aud",
         "total_cost_aud", "total_gross_profit_aud", "total_gst_aud",
@@ -82,11 +82,11 @@ def sales_yoy(wh: Warehouse) -> DataFrame:
     """Monthly revenue by category and state against the same month one year earlier."""
     rows = star(wh, ["year", "month", "month_name"], ["state"], ["category"],
                 ["sale_id", "revenue_aud", "gross_profit_aud"])
-    monthly = rows.groupBy("year", "month", "month_name", "category", "state").agg(
-        _sum("revenue_aud").alias("current_revenue"),
-        _sum("gross_profit_aud").alias("current_gp"),
-        F.count_distinct("sale_id").alias("current_transactions"),
-    )
+    monthly = group_with_distinct(
+        rows, ["year", "month", "month_name", "category", "state"], "sale_id",
+        "current_transactions",
+        [_sum("revenue_aud").alias("current_revenue"),
+         _sum("gross_profit_aud").alias("current_gp")], id_source=wh.sale)
     prior = monthly.select(
         (F.col("year") + 1).cast("smallint").alias("_next_year"), F.col("month").alias("_m"),
         F.col("category").alias("_c"), F.col("state").alias("_s"),
@@ -116,15 +116,14 @@ def catalogue_margin_expr(cost: Column, price: Column) -> Column:
 
 
 def _product_sales(wh: Warehouse) -> DataFrame:
-    return wh.sale.groupBy("product_key").agg(
-        F.count_distinct("sale_id").alias("total_transactions"),
+    return group_with_distinct(wh.sale, ["product_key"], "sale_id", "total_transactions", [
         F.sum("quantity").cast("long").alias("total_units_sold"),
         _sum("revenue_aud").alias("total_revenue_aud"),
         _sum("gross_profit_aud").alias("total_gross_profit_aud"),
         F.sum("discount_pct").alias("_disc_sum"), F.count("discount_pct").alias("_disc_n"),
         F.min("net_unit_price").alias("min_selling_price"),
         F.max("net_unit_price").alias("max_selling_price"),
-    )
+    ])
 
 
 def product_performance(wh: Warehouse) -> DataFrame:
@@ -157,13 +156,13 @@ def store_performance(wh: Warehouse) -> DataFrame:
     fy = wh.sale.select("store_key", "date_key", "sale_id", "quantity", "revenue_aud",
                         "gross_profit_aud").join(
         bounded_broadcast(wh.date.select("date_key", "financial_year")), "date_key", "left")
-    per_store = fy.groupBy("store_key", "financial_year").agg(
-        F.count_distinct("sale_id").alias("total_transactions"),
+    per_store = group_with_distinct(fy, ["store_key", "financial_year"], "sale_id",
+                                    "total_transactions", [
         F.sum("quantity").cast("long").alias("total_units_sold"),
         _sum("revenue_aud").alias("total_revenue_aud"),
         _sum("gross_profit_aud").alias("total_gross_profit_aud"),
         F.sum("revenue_aud").alias("_rev_sum"), F.count("revenue_aud").alias("_rev_n"),
-    )
+    ], id_source=wh.sale)
     stores = wh.store.join(per_store, "store_key", "left")
     area = F.col("floor_area_sqm")
     return stores.select(
@@ -193,12 +192,11 @@ def seasonality(wh: Warehouse) -> DataFrame:
     rows = star(wh, ["year", "month", "month_name", "season", "is_public_holiday", "is_weekend",
                      "is_eofy_month"], [], ["category"],
                 ["channel", "sale_id", "revenue_aud", "quantity"])
-    agg = rows.groupBy(*SEASONALITY_KEYS).agg(
-        F.count_distinct("sale_id").alias("transactions"),
+    agg = group_with_distinct(rows, SEASONALITY_KEYS, "sale_id", "transactions", [
         _sum("revenue_aud").alias("revenue_aud"),
         F.sum("revenue_aud").alias("_rev_sum"), F.count("revenue_aud").alias("_rev_n"),
         F.sum("quantity").cast("long").alias("units_sold"),
-    )
+    ], id_source=wh.sale)
     frame = (Window.partitionBy("category", "channel")
              .orderBy("year", "month", "is_public_holiday", "is_weekend", "is_eofy_month")
              .rowsBetween(-2, 0))

@@ -23,12 +23,13 @@ SMALL_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order_cols: list[Column | str], key: str,
-                base: Column | int = 0, parts: int | None = None) -> DataFrame:
+                base: Column | int = 0, parts: int | None = None,
+                small_rows: int = SMALL_ROWS) -> DataFrame:
     """Append ``key`` = base + position of the row in ``order_cols`` order (from 1)."""
     spark = df.sparkSession
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
-    if has_at_most(df, SMALL_ROWS):
+    if has_at_most(df, small_rows):
         return df.withColumn(key, (base_col + F.row_number().over(Window.orderBy(*ordered)))
                              .cast("long"))
     checkpoint_root(spark)

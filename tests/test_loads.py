@@ -26,7 +26,7 @@ def suppliers(spark):
              date(2020, 1, 1), 30, True, datetime(2021, 1, 1)),
             (2, "SUP002", "Second", "India", "Steel", 40, Decimal("0.80"), None, 45, False,
              datetime(2021, 1, 1))]
-    return spark.createDataFrame(rows, schemas.DIM_SUPPLIER)
+    return spark.createDataFrame(rows, schemas.nullable(schemas.DIM_SUPPLIER))
 
 
 def supplier_line(sid, name, country="Chile", score="0.97", flag="Y", when=D1, lead="10"):
@@ -80,7 +80,7 @@ def product_line(pid, cost, price, when=D1, active="Y", name="Thing"):
 def test_product_upsert_parses_money_and_margin(spark):
     current = spark.createDataFrame(
         [(7, "PRD1", "Old", "Toys", "Dolls", None, "SUP001", Decimal("5.00"), Decimal("10.00"),
-          Decimal("1.00"), "China", True, datetime(2021, 1, 1))], schemas.DIM_PRODUCT)
+          Decimal("1.00"), "China", True, datetime(2021, 1, 1))], schemas.nullable(schemas.DIM_PRODUCT))
     lines = [product_line("prd1 ", "6", "12.004", active="Yes", name="Renamed"),
              product_line("PRD2", "$1.00", "2.00"), product_line("PRD3", "1.00", "1e2"),
              product_line("PRD4", "11", "1"), product_line("PRD5", "3", "0")]
@@ -100,7 +100,7 @@ def test_product_upsert_parses_money_and_margin(spark):
 def calendar(spark):
     rows = [(20250101, date(2025, 1, 1), 1, 1, "January", "Q1", 2025, "FY2024/25", 1,
              "Wednesday", False, True, False, "Summer")]
-    return spark.createDataFrame(rows, schemas.DIM_DATE)
+    return spark.createDataFrame(rows, schemas.nullable(schemas.DIM_DATE))
 
 
 def day_line(date_id, day="2", text_date="2025-01-02", weekend="N"):
@@ -141,13 +141,13 @@ def sale_line(sid, product="PRD1", store="STR1", when=D1, revenue="10.00", date_
 def star(spark):
     products = spark.createDataFrame(
         [(1, "PRD1", "P", "C", "S", None, None, Decimal("1"), Decimal("2"), None, None, True,
-          None)], schemas.DIM_PRODUCT)
+          None)], schemas.nullable(schemas.DIM_PRODUCT))
     stores = spark.createDataFrame(
-        [(1, "STR1", "S", "C", "NSW", None, None, None, None, True, None)], schemas.DIM_STORE)
+        [(1, "STR1", "S", "C", "NSW", None, None, None, None, True, None)], schemas.nullable(schemas.DIM_STORE))
     fact = spark.createDataFrame(
         [(10, "S-OLD", 20250101, 1, 1, "Online", 1, Decimal("10"), Decimal("0"), Decimal("10"),
           Decimal("10"), Decimal("4"), Decimal("6"), Decimal("1"), "Card", None)],
-        schemas.FACT_SALES)
+        schemas.nullable(schemas.FACT_SALES))
     return calendar(spark), products, stores, fact
 
 
@@ -193,7 +193,7 @@ def test_late_dimension_loads_on_a_later_run(spark):
     assert first.table.count() == 0
     more = products.unionByName(spark.createDataFrame(
         [(2, "PRD2", "P", "C", "S", None, None, Decimal("1"), Decimal("2"), None, None, True,
-          None)], schemas.DIM_PRODUCT))
+          None)], schemas.nullable(schemas.DIM_PRODUCT)))
     second = loads.load_fact_sales(line, fact, dates, more, stores, RUN)
     assert [r["product_key"] for r in second.table.collect()] == [2]
     after = fact.unionByName(second.table)

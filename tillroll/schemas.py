@@ -110,3 +110,8 @@ FACT_MONEY = {
     "gross_profit_aud": T.DecimalType(12, 2),
     "gst_aud": T.DecimalType(10, 2),
 }
+
+
+def nullable(schema: T.StructType) -> T.StructType:
+    """The same columns with every field nullable, as dirty tables are read."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import has_at_most
+from tillroll.session import checkpoint_root
 
 REPEATED_IDS_MAX = 1_000_000
 
@@ -39,7 +40,9 @@ def group_with_distinct(rows: DataFrame, keys: list[str], id_col: str, out: str,
     that one column.  Group keys compare null-safely, as in GROUP BY.
     """
     source = id_source if id_source is not None else rows
-    repeated = repeated_ids(source, id_col)
+    checkpoint_root(rows.sparkSession)
+    # Materialised once: the size check and the broadcast read the same small result.
+    repeated = repeated_ids(source, id_col).checkpoint(eager=True)
     if not has_at_most(repeated, max_repeated):
         return rows.groupBy(*keys).agg(F.count_distinct(id_col).alias(out), *aggs)
     marked = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), id_col,

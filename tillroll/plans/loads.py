@@ -104,6 +104,8 @@ def upsert_dimension(spec: DimensionSpec, staged: DataFrame, current: DataFrame,
                  F.col("_reason"),
                  F.when(F.col("_variants") > 1, F.lit("duplicate_in_delivery"))))
              .drop("_variants"))
+    checkpoint_root(staged.sparkSession)
+    lines = lines.checkpoint(eager=True)
     rejects = lines.where(F.col("_reason").isNotNull()).select(
         *staged_cols, DELIVERY, F.col("_reason").alias("reason"), "line_count")
     accepted = lines.where(F.col("_reason").isNull()).select(
@@ -301,7 +303,13 @@ def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
 
     ``reason`` is null for lines that load and otherwise the first reason that
     applies, in the order of ``FACT_REASONS``.
+
+    The distinct, parsed and resolved lines are checkpointed once and every later
+    step reads them.  Lines without a sale id never take part in the id joins, so
+    a mass of missing ids cannot pile onto one reducer.  The per-id steps are
+    aggregates joined back (map-side combined, AQE splits a hot id), not windows.
     """
+    checkpoint_root(staged.sparkSession)
     staged_cols = STAGE_COLUMNS["fact_sales"]
     lines = distinct_lines(staged, staged_cols + [DELIVERY])
     lines = lines.select(
@@ -312,27 +320,35 @@ def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
     date_keys = dates.select("date_key", F.lit(True).alias("_date_ok"))
     product_keys = products.select(natural_key("product_id").alias("_npid"), "product_key")
     store_keys = stores.select(natural_key("store_id").alias("_nstid"), "store_key")
-    lines = (lines.join(bounded_broadcast(date_keys), "date_key", "left")
-             .join(bounded_broadcast(product_keys), "_npid", "left")
-             .join(bounded_broadcast(store_keys), "_nstid", "left"))
     missing_id = F.col("sale_id").isNull() | (F.col("sale_id") == "")
-    pre_ok = (~missing_id & F.col("date_key").isNotNull() & F.col("_date_ok").isNotNull()
-              & F.col("product_key").isNotNull() & F.col("store_key").isNotNull())
-    lines = lines.withColumn("_pre_ok", pre_ok)
-    in_fact = loaded_sale_ids(wh_fact, lines.where("_pre_ok")).withColumn("_in_fact", F.lit(True))
-    variants = (lines.where(~missing_id).groupBy("_nsid", DELIVERY)
-                .agg(F.count(F.lit(1)).alias("_variants")))
     money_ok = reduce(lambda a, b: a & b, [F.col(f"_m_{c}").isNotNull() for c in FACT_MONEY])
-    lines = (lines.join(in_fact, "_nsid", "left")
-             .join(variants, ["_nsid", DELIVERY], "left")
-             .withColumn("_money_ok", money_ok))
+    lines = (lines.join(bounded_broadcast(date_keys), "date_key", "left")
+             .join(bounded_broadcast(product_keys), "_npid", "left")
+             .join(bounded_broadcast(store_keys), "_nstid", "left")
+             .withColumn("_missing", missing_id)
+             .withColumn("_pre_ok", ~missing_id & F.col("date_key").isNotNull()
+                         & F.col("_date_ok").isNotNull() & F.col("product_key").isNotNull()
+                         & F.col("store_key").isNotNull())
+             .withColumn("_money_ok", money_ok)
+             .checkpoint(eager=True))
+
+    keyed = lines.where(~F.col("_missing"))
+    in_fact = loaded_sale_ids(wh_fact, keyed.where("_pre_ok")).withColumn("_in_fact", F.lit(True))
+    variants = keyed.groupBy("_nsid", DELIVERY).agg(F.count(F.lit(1)).alias("_variants"))
+    keyed = (keyed.join(in_fact, "_nsid", "left")
+             .join(variants, ["_nsid", DELIVERY], "left"))
     loadable = (F.col("_pre_ok") & F.col("_in_fact").isNull() & F.col("_qty").isNotNull()
                 & F.col("_money_ok") & (F.col("_variants") == 1))
-    first_load = (lines.where(loadable).groupBy("_nsid")
+    first_load = (keyed.where(loadable).groupBy("_nsid")
                   .agg(F.min(DELIVERY).alias("_first_load")))
-    lines = lines.join(first_load, "_nsid", "left")
+    keyed = keyed.join(first_load, "_nsid", "left")
+    unkeyed = (lines.where(F.col("_missing"))
+               .withColumn("_in_fact", F.lit(None).cast("boolean"))
+               .withColumn("_variants", F.lit(None).cast("long"))
+               .withColumn("_first_load", F.lit(None).cast("timestamp_ntz")))
+    lines = keyed.unionByName(unkeyed)
     already = F.col("_in_fact").isNotNull() | (F.col("_first_load") < F.col(DELIVERY))
-    reason = (F.when(missing_id, F.lit("missing_sale_id"))
+    reason = (F.when(F.col("_missing"), F.lit("missing_sale_id"))
               .when(F.col("date_key").isNull(), F.lit("bad_date"))
               .when(F.col("_date_ok").isNull(), F.lit("unknown_date"))
               .when(F.col("product_key").isNull(), F.lit("unknown_product"))
@@ -347,7 +363,6 @@ def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
 def load_fact_sales(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
                     products: DataFrame, stores: DataFrame, run_ts: datetime) -> LoadResult:
     """New sale lines to append, with new sale keys above every existing key."""
-    checkpoint_root(staged.sparkSession)
     lines = classify_sale_lines(staged, wh_fact, dates, products, stores).checkpoint(eager=True)
     staged_cols = STAGE_COLUMNS["fact_sales"]
     rejects = lines.where(F.col("reason").isNotNull()).select(

@@ -400,3 +400,15 @@ def fault_injection_drill(spark: SparkSession, folder: str) -> DataFrame:
     log = read_check_log(spark, folder).unionByName(spark.read.parquet(log_path),
                                                     allowMissingColumns=True)
     return quality.dq_latest_results(log).drop("run_datetime")
+
+
+# Added measures -----------------------------------------------------------------
+
+def dq_orphan_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose store_key has no store row."""
+    return quality.dq_orphan_store(read_warehouse(spark, folder))
+
+
+def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue share per canonical sales channel."""
+    return kpis.channel_revenue_share(read_warehouse(spark, folder))

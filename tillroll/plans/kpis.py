@@ -133,3 +133,35 @@ def approx_selling_price_quartiles(wh: Warehouse, accuracy: int = 10_000) -> Dat
                       F.col("_q")[0].cast(price).alias("p25"),
                       F.col("_q")[1].cast(price).alias("p50"),
                       F.col("_q")[2].cast(price).alias("p75"))
+
+
+# Canonical sales channels, keyed by the channel text lower-cased with everything
+# but letters removed (so "ONLINE ", "Click&Collect" and "In Store" fold together).
+CANONICAL_CHANNELS = {
+    "instore": "In-Store",
+    "online": "Online",
+    "clickcollect": "Click & Collect",
+    "phone": "Phone",
+}
+
+
+def canonical_channel(channel):
+    """The canonical channel name; unknown spellings keep their trimmed text."""
+    folded = F.lower(F.regexp_replace(channel, "[^A-Za-z]", ""))
+    mapping = F.create_map(*[F.lit(x) for kv in CANONICAL_CHANNELS.items() for x in kv])
+    return F.coalesce(mapping[folded], F.trim(channel))
+
+
+def channel_revenue_share(wh: Warehouse) -> DataFrame:
+    """Monthly revenue per canonical channel and its share of the month's revenue."""
+    rows = (wh.sale.select("date_key", "channel", "revenue_aud")
+            .join(bounded_broadcast(wh.date.select("date_key", "year", "month")), "date_key")
+            .withColumn("channel", canonical_channel(F.col("channel"))))
+    monthly = rows.groupBy("year", "month", "channel").agg(
+        F.sum("revenue_aud").cast(MONEY).alias("revenue_aud"),
+        F.count(F.lit(1)).cast("long").alias("sales"))
+    month_total = F.sum("revenue_aud").over(Window.partitionBy("year", "month"))
+    return monthly.select(
+        "year", "month", "channel", "revenue_aud", "sales",
+        round_ratio(F.col("revenue_aud"), month_total, multiplier=100,
+                    out_type=T.DecimalType(20, 2)).alias("revenue_share_pct"))

@@ -274,3 +274,13 @@ def dq_pass_rate(log: DataFrame, gap_seconds: int = 60) -> DataFrame:
         round_ratio(F.col("passed"), F.col("checks"), num_scale=0, den_scale=0, multiplier=100,
                     out_type=T.DecimalType(5, 2)).alias("pass_rate_pct"),
         "records_failed")
+
+
+def dq_orphan_store(wh: Warehouse) -> DataFrame:
+    """Fact rows whose store_key has no store row (null keys count).
+
+    Not one of the ten logged checks: the standard suite has no store check, so this
+    runs on its own.
+    """
+    return _result(orphan_count(wh.sale, "store_key", wh.store), "Orphan store_key check",
+                   FACT, "REF_INTEGRITY", _fact_rows(wh), F.col("_orphans"))

@@ -269,3 +269,10 @@ def test_plans_stay_in_the_jvm(spark, small_folder, name):
         getattr(jobs, name)(spark, small_folder).explain()
     text = plan.getvalue()
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_calendar_rules_reproduce_the_warehouse_calendar(spark, small_folder):
+    built = jobs.calendar_dimension(spark, small_folder)
+    current = read_table(spark, small_folder, "wh_date")
+    assert built.join(current, "date_key", "left_anti").count() == 1
+    assert rows(built.join(current.select("date_key"), "date_key", "left_semi")) == rows(current)

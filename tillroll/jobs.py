@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import constraints
-from tillroll.plans import admin, cleansing, kpis, loads, pipeline, quality, reports
+from tillroll.plans import admin, calendar, cleansing, kpis, loads, pipeline, quality, reports
 from tillroll.session import new_workspace
 from tillroll.sources import staging
 from tillroll.sources.store import adopt_folder
@@ -412,3 +412,8 @@ def dq_orphan_store(spark: SparkSession, folder: str) -> DataFrame:
 def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue share per canonical sales channel."""
     return kpis.channel_revenue_share(read_warehouse(spark, folder))
+
+
+def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar rebuilt from its rules over the span of the warehouse calendar."""
+    return calendar.calendar_for_span(read_table(spark, folder, "wh_date"))

@@ -103,7 +103,7 @@ def test_restart_equals_uninterrupted(spark, small_folder, tmp_path):
             pipeline.full_warehouse_load(spark, staging, store, RUN, after_step=interrupt)
         assert store.version() == 1
         if stop_at == "dim_store":
-            partial = f"{store.root}/_runs/from-v1/fact_sales"
+            partial = pipeline.run_folders(store, staging, 1).output("fact_sales")
             read_table(spark, small_folder, "wh_sale").limit(3).write.mode(
                 "overwrite").parquet(partial)
     pipeline.full_warehouse_load(spark, staging, store, RUN)

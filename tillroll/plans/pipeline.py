@@ -13,9 +13,11 @@ appended twice.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +105,26 @@ def _run_step(step: str, staging: Staging, tables: dict[str, DataFrame],
                                  tables["dim_product"], tables["dim_store"], run_ts)
 
 
+def staging_fingerprint(staging: Staging) -> str:
+    """A short digest of the staging content (row count and latest delivery per table).
+
+    A stopped run resumes only over the same staging; new deliveries start a new run.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("n"), F.max("load_datetime").alias("t"))
+             .select(F.lit(name).alias("table"), "n", F.col("t").cast("string").alias("t"))
+             for name, df in (("date", staging.date), ("supplier", staging.supplier),
+                              ("product", staging.product), ("store", staging.store),
+                              ("sale", staging.sale))]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    text = "|".join(f"{r['table']}:{r['n']}:{r['t']}" for r in sorted(rows))
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def run_folders(store: WarehouseStore, staging: Staging, base_version: int) -> RunFolders:
+    """Folders of the run that applies ``staging`` on top of ``base_version``."""
+    return RunFolders(f"{store.root}/_runs/from-v{base_version}-{staging_fingerprint(staging)}")
+
+
 def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseStore,
                         run_ts: datetime,
                         after_step: Callable[[str], None] | None = None) -> DataFrame:
@@ -115,7 +137,7 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
     """
     base_version = store.version()
     paths = store.paths(base_version)
-    folders = RunFolders(f"{store.root}/_runs/from-v{base_version}")
+    folders = run_folders(store, staging, base_version)
     done = _done_steps(spark, folders)
     tables = {t: spark.read.parquet(*paths[t]) for t in STEPS}
     new_paths = dict(paths)
@@ -156,11 +178,6 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def last_run_folders(store: WarehouseStore, published_version: int) -> RunFolders:
-    """Folders of the run that published ``published_version``."""
-    return RunFolders(f"{store.root}/_runs/from-v{published_version - 1}")
-
-
 def end_to_end_run(spark: SparkSession, csv_folder: str, store: WarehouseStore,
                    run_ts: datetime) -> DataFrame:
     """Stage the five CSV exports, load the warehouse, run and log the checks, count rows.

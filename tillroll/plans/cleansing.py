@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.parse import (
-    INT_LITERAL, ISO_DATE, int_literal, is_plain_decimal, natural_key, plain_decimal, yn_flag,
+    INT_LITERAL, ISO_DATE, int_literal, natural_key, plain_decimal, yn_flag,
 )
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.plans.reports import catalogue_margin_expr
@@ -87,9 +87,8 @@ def yn_flags(tables: dict[str, DataFrame]) -> DataFrame:
 def parseable_products(staged: DataFrame) -> DataFrame:
     """Staged product lines marked accepted, or with the reason they are rejected."""
     money = T.DecimalType(10, 2)
-    cost_ok = is_plain_decimal("unit_cost_aud") & plain_decimal("unit_cost_aud", money).isNotNull()
-    price_ok = (is_plain_decimal("unit_price_aud")
-                & plain_decimal("unit_price_aud", money).isNotNull())
+    cost_ok = plain_decimal("unit_cost_aud", money).isNotNull()
+    price_ok = plain_decimal("unit_price_aud", money).isNotNull()
     reason = (F.when(F.col("product_id").isNull(), F.lit("missing_key"))
               .when(~cost_ok, F.lit("bad_cost")).when(~price_ok, F.lit("bad_price")))
     return staged.select(*STAGE_COLUMNS["dim_product"], "load_datetime",

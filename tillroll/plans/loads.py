@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.parse import (
-    int_literal, is_plain_decimal, iso_date, natural_key, plain_decimal, yn_flag,
+    int_literal, iso_date, natural_key, plain_decimal, yn_flag,
 )
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.keys import max_key, number_rows
@@ -55,15 +55,6 @@ def distinct_lines(staged: DataFrame, cols: list[str]) -> DataFrame:
     return staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("line_count"))
 
 
-def metrics(result: LoadResult) -> DataFrame:
-    """Rows affected per action, as ``step, action, rows``."""
-    ins = result.inserted.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(result.step).alias("step"), F.lit("insert").alias("action"), "rows")
-    upd = result.updated.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(result.step).alias("step"), F.lit("update").alias("action"), "rows")
-    return ins.unionByName(upd)
-
-
 # Dimension upserts ---------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -90,7 +81,7 @@ def upsert_dimension(spec: DimensionSpec, staged: DataFrame, current: DataFrame,
     staged_cols = STAGE_COLUMNS[spec.step]
     lines = distinct_lines(staged.withColumn(spec.natural_key, natural_key(spec.natural_key)),
                            staged_cols + [DELIVERY])
-    lines = lines.withColumn(NKEY, natural_key(spec.natural_key))
+    lines = lines.withColumn(NKEY, F.col(spec.natural_key))
     missing = F.col(spec.natural_key).isNull()
     reason = F.when(missing, F.lit("missing_key"))
     if spec.reject_reason is not None:
@@ -113,12 +104,10 @@ def upsert_dimension(spec: DimensionSpec, staged: DataFrame, current: DataFrame,
 
     existing = current.select(F.col(spec.surrogate_key).alias("_skey"),
                               natural_key(spec.natural_key).alias(NKEY))
-    insert_cols = [c for c in spec.columns]
     per_key = accepted.groupBy(NKEY).agg(
         F.min(DELIVERY).alias("_first"),
-        F.min_by(F.struct(*insert_cols), F.col(DELIVERY)).alias("_ins"),
-        F.max_by(F.struct(*spec.update_columns), F.col(DELIVERY)).alias("_upd"),
-        F.count(F.lit(1)).alias("_deliveries"))
+        F.min_by(F.struct(*spec.columns), F.col(DELIVERY)).alias("_ins"),
+        F.max_by(F.struct(*spec.update_columns), F.col(DELIVERY)).alias("_upd"))
     per_key = per_key.join(existing, NKEY, "left")
 
     # Known keys: overwrite the update columns with the latest delivery (nulls included).
@@ -167,6 +156,7 @@ def supplier_spec() -> DimensionSpec:
         update_columns=["supplier_name", "reliability_score", "is_preferred"],
     )
 
+
 def product_spec() -> DimensionSpec:
     """Products: name, cost, price and active flag follow the latest delivery."""
     return DimensionSpec(
@@ -180,14 +170,12 @@ def product_spec() -> DimensionSpec:
             "is_active": yn_flag("is_active"),
         },
         update_columns=["product_name", "unit_cost_aud", "unit_price_aud", "is_active"],
-        reject_reason=(F.when(~is_plain_decimal("unit_cost_aud")
-                              | plain_decimal("unit_cost_aud", T.DecimalType(10, 2)).isNull(),
-                              F.lit("bad_cost"))
-                       .when(~is_plain_decimal("unit_price_aud")
-                             | plain_decimal("unit_price_aud", T.DecimalType(10, 2)).isNull(),
-                             F.lit("bad_price"))),
+        reject_reason=(
+            F.when(plain_decimal("unit_cost_aud", T.DecimalType(10, 2)).isNull(), "bad_cost")
+            .when(plain_decimal("unit_price_aud", T.DecimalType(10, 2)).isNull(), "bad_price")),
     )
 
+
 def store_spec() -> DimensionSpec:
     """Stores: name, active flag and floor area follow the latest delivery."""
     return DimensionSpec(
@@ -233,6 +221,8 @@ def date_parsed() -> dict[str, Column]:
         "year": int_literal("year", T.ShortType()),
         "week_of_year": int_literal("week_of_year", T.ShortType()),
     }
+
+
 DATE_COLUMNS = ["date_key", "full_date", "day", "month", "month_name", "quarter", "year",
                 "financial_year", "week_of_year", "day_of_week", "is_weekend",
                 "is_public_holiday", "is_eofy_month", "season"]

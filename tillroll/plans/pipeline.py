@@ -14,11 +14,14 @@ appended twice.
 from __future__ import annotations
 
 import hashlib
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ from tillroll.sources.csv import csv_by_name, stage_file
 from tillroll.sources.store import WarehouseStore
 from tillroll.sources.tables import STAGE_TABLES, Staging
 
+LOG = logging.getLogger(__name__)
+
 STEPS = ["dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales"]
 SUMMARY_SCHEMA = ("table_name string, rows_before bigint, inserted bigint, updated bigint, "
                   "rejected bigint, rows_after bigint")
@@ -56,7 +61,7 @@ class RunFolders:
 def _done_steps(spark: SparkSession, folders: RunFolders) -> dict[str, dict]:
     try:
         rows = spark.read.json(folders.progress).collect()
-    except Exception:
+    except AnalysisException:
         # Nothing recorded yet.
         return {}
     return {r["step"]: r.asDict() for r in rows}
@@ -135,6 +140,8 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
     counting lines skipped as already present or as orphans) and rows after.
     ``after_step`` is called after each step is recorded (for drills and hooks).
     """
+    started = time.monotonic()
+    LOG.info("warehouse load started at %s", datetime.now().strftime("%Y-%m-%d %H:%M:%S"))
     base_version = store.version()
     paths = store.paths(base_version)
     folders = run_folders(store, staging, base_version)
@@ -172,7 +179,9 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
             new_paths[step] = [out]
         tables[step] = spark.read.parquet(*new_paths[step])
         summary.append(done[step])
-    store.publish(new_paths)
+    version = store.publish(new_paths)
+    LOG.info("warehouse load published version %d in %d ms", version,
+             int((time.monotonic() - started) * 1000))
     rows = [(r["step"], r["rows_before"], r["inserted"], r["updated"], r["rejected"],
              r["rows_after"]) for r in summary]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

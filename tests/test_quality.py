@@ -113,3 +113,13 @@ def test_run_and_log_appends_ten_rows(spark, tmp_path):
     assert sorted(r.log_id for r in rows) == list(range(4, 14))
     assert {r.run_datetime for r in rows} == {ts}
     assert spark.read.parquet(str(tmp_path / "log")).where(F.col("log_id") > 3).count() == 10
+
+
+def test_check_paths_agree(spark, small_folder, monkeypatch):
+    from tillroll.sources.tables import read_warehouse
+
+    wh = read_warehouse(spark, small_folder)
+    fused = sorted(tuple(r) for r in quality.run_checks(wh).collect())
+    monkeypatch.setattr(quality, "BROADCAST_MAX_ROWS", 0)
+    separate = sorted(tuple(r) for r in quality.run_checks(wh).collect())
+    assert fused == separate

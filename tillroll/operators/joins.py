@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Rows a broadcast side may hold.  Dimension rows are narrow (a key and a few
 # attributes), so this stays far below executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

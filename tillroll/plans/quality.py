@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.decimals import round_ratio
+from tillroll.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from tillroll.sources.tables import Warehouse
 
 FACT = "dw.fact_sales"
@@ -162,16 +163,39 @@ def dq_reliability_range(wh: Warehouse) -> DataFrame:
 def run_checks(wh: Warehouse) -> DataFrame:
     """All ten checks, in log order (``_order`` 1 to 10), as one ten-row DataFrame.
 
-    The four fact row rules share one scan; the other checks each read only the
-    columns they need.
+    The fact is read twice: once for the duplicate-id count and once for every
+    other fact check.  When the calendar and product key sets are proven small
+    they are broadcast with a marker column, so the orphan checks become two more
+    row rules of the same single aggregate; otherwise the orphan checks aggregate
+    the fact by key first and anti-join the keys.
     """
-    # The fused fact rules come out numbered 1..4; their log positions are 1, 5, 6, 7.
-    fused = row_rule_results(wh.sale, fact_row_rules())
-    fused = fused.withColumn(
-        "_order", F.when(F.col("_order") == 1, F.lit(1)).otherwise(F.col("_order") + 3))
-    others = [(dq_duplicate_sale_id(wh), 2), (dq_orphan_date(wh), 3), (dq_orphan_product(wh), 4),
-              (dq_cost_below_price(wh), 8), (dq_date_completeness(wh), 9),
-              (dq_reliability_range(wh), 10)]
+    date_keys = wh.date.select("date_key").distinct()
+    product_keys = wh.product.select("product_key").distinct()
+    rules = fact_row_rules()
+    if has_at_most(date_keys, BROADCAST_MAX_ROWS) and has_at_most(product_keys,
+                                                                  BROADCAST_MAX_ROWS):
+        marked = (wh.sale
+                  .join(F.broadcast(date_keys.withColumn("_has_date", F.lit(True))), "date_key",
+                        "left")
+                  .join(F.broadcast(product_keys.withColumn("_has_product", F.lit(True))),
+                        "product_key", "left"))
+        orphan_rules = [
+            RowRule("Orphan date_key check", FACT, "REF_INTEGRITY", F.col("_has_date").isNull()),
+            RowRule("Orphan product_key check", FACT, "REF_INTEGRITY",
+                    F.col("_has_product").isNull())]
+        # Log positions of NULL, negative, quantity, discount, orphan date, orphan product.
+        positions = [1, 5, 6, 7, 3, 4]
+        fused = row_rule_results(marked, rules + orphan_rules)
+        others = [(dq_duplicate_sale_id(wh), 2)]
+    else:
+        positions = [1, 5, 6, 7]
+        fused = row_rule_results(wh.sale, rules)
+        others = [(dq_duplicate_sale_id(wh), 2), (dq_orphan_date(wh), 3),
+                  (dq_orphan_product(wh), 4)]
+    position = F.element_at(F.array(*[F.lit(p) for p in positions]), F.col("_order"))
+    fused = fused.withColumn("_order", position)
+    others += [(dq_cost_below_price(wh), 8), (dq_date_completeness(wh), 9),
+               (dq_reliability_range(wh), 10)]
     parts = [fused] + [df.withColumn("_order", F.lit(o)) for df, o in others]
     return reduce(DataFrame.unionByName, parts)
 

@@ -276,3 +276,15 @@ def test_calendar_rules_reproduce_the_warehouse_calendar(spark, small_folder):
     current = read_table(spark, small_folder, "wh_date")
     assert built.join(current, "date_key", "left_anti").count() == 1
     assert rows(built.join(current.select("date_key"), "date_key", "left_semi")) == rows(current)
+
+
+def test_check_run_appends_to_the_log(spark, small_folder, tmp_path):
+    store = adopt_folder(spark, small_folder, str(tmp_path / "wh"))
+    old = read_table(spark, small_folder, "check_log")
+    top = old.agg(F.max("log_id")).first()[0]
+    ts = datetime(2030, 1, 1, 9, 0, 0)
+    written = pipeline.run_and_log_checks(spark, store, ts).collect()
+    log = store.read("check_log")
+    assert log.count() == old.count() + 10
+    assert sorted(r.log_id for r in written) == list(range(top + 1, top + 11))
+    assert rows(log.where(F.col("log_id") <= top), old.columns) == rows(old)

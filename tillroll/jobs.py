@@ -351,19 +351,17 @@ def _now() -> datetime:
 
 
 def dq_run_and_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the ten checks once and append them to a copy of the check log."""
-    log_path = f"{new_workspace(spark, 'check-log')}/check_log"
-    base = read_check_log(spark, folder)
-    return quality.run_and_log(spark, read_warehouse(spark, folder), base, log_path, _now())
+    """Run the ten checks once and append them to the warehouse's check log."""
+    store = adopt_folder(spark, folder, new_workspace(spark, "check-run"))
+    return pipeline.run_and_log_checks(spark, store, _now())
 
 
 def _inject(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    store = adopt_folder(spark, folder, new_workspace(spark, "inject"))
     prefix, first, overrides = admin.injection(kind)
-    sale = read_table(spark, folder, "wh_sale")
-    rows = admin.injected_copies(sale, prefix, first, overrides, _now())
-    path = f"{new_workspace(spark, 'inject')}/fact_sales"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("sale_key", "dw_insert_datetime")
+    rows = admin.injected_copies(store.warehouse().sale, prefix, first, overrides, _now())
+    added = pipeline.append_facts(spark, store, rows, kind)
+    return added.drop("sale_key", "dw_insert_datetime")
 
 
 def inject_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,22 +381,14 @@ def inject_bad_discount(spark: SparkSession, folder: str) -> DataFrame:
 
 def fault_injection_drill(spark: SparkSession, folder: str) -> DataFrame:
     """Inject the three faults, run and log the checks, read the latest results."""
-    ws = new_workspace(spark, "fault-drill")
-    wh = read_warehouse(spark, folder)
+    store = adopt_folder(spark, folder, new_workspace(spark, "fault-drill"))
     ts = _now()
-    fact_paths = [table_path(folder, "wh_sale")]
     for kind in ("negative_revenue", "zero_quantity", "bad_discount"):
         prefix, first, overrides = admin.injection(kind)
-        current = spark.read.parquet(*fact_paths)
-        out = f"{ws}/injected/{kind}"
-        admin.injected_copies(current, prefix, first, overrides, ts).write.mode(
-            "overwrite").parquet(out)
-        fact_paths.append(out)
-    wh = wh.with_tables(sale=spark.read.parquet(*fact_paths))
-    log_path = f"{ws}/check_log"
-    quality.run_and_log(spark, wh, read_check_log(spark, folder), log_path, ts)
-    log = read_check_log(spark, folder).unionByName(spark.read.parquet(log_path),
-                                                    allowMissingColumns=True)
+        rows = admin.injected_copies(store.warehouse().sale, prefix, first, overrides, ts)
+        pipeline.append_facts(spark, store, rows, kind)
+    pipeline.run_and_log_checks(spark, store, ts)
+    log = store.read("check_log")
     return quality.dq_latest_results(log).drop("run_datetime")
 
 

@@ -187,6 +187,33 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def append_facts(spark: SparkSession, store: WarehouseStore, rows: DataFrame,
+                 name: str) -> DataFrame:
+    """Append fact rows as a new batch folder and publish them; returns the batch."""
+    out = f"{store.root}/appended/{name}"
+    rows.write.mode("overwrite").parquet(out)
+    paths = store.paths()
+    paths["fact_sales"] = list(paths["fact_sales"]) + [out]
+    store.publish(paths)
+    return spark.read.parquet(out)
+
+
+def run_and_log_checks(spark: SparkSession, store: WarehouseStore,
+                       run_ts: datetime) -> DataFrame:
+    """Run the ten checks on the published warehouse and append them to its check log.
+
+    The log keeps its old rows; the ten new rows share one run time and get log ids
+    above the log's maximum.  Returns the ten rows as written.
+    """
+    paths = store.paths()
+    log_out = f"{store.root}/check_log/run-{run_ts:%Y%m%dT%H%M%S%f}"
+    written = quality.run_and_log(spark, store.warehouse(), store.read("check_log"), log_out,
+                                  run_ts)
+    paths["check_log"] = list(paths["check_log"]) + [log_out]
+    store.publish(paths)
+    return written
+
+
 def end_to_end_run(spark: SparkSession, csv_folder: str, store: WarehouseStore,
                    run_ts: datetime) -> DataFrame:
     """Stage the five CSV exports, load the warehouse, run and log the checks, count rows.
@@ -205,12 +232,7 @@ def end_to_end_run(spark: SparkSession, csv_folder: str, store: WarehouseStore,
     staging = Staging(staged["dim_date"], staged["dim_supplier"], staged["dim_product"],
                       staged["dim_store"], staged["fact_sales"])
     full_warehouse_load(spark, staging, store, run_ts)
-    paths = store.paths()
-    wh = store.warehouse()
-    log_out = f"{store.root}/check_log/run-{run_ts:%Y%m%dT%H%M%S%f}"
-    quality.run_and_log(spark, wh, spark.read.parquet(*paths["check_log"]), log_out, run_ts)
-    paths["check_log"] = list(paths["check_log"]) + [log_out]
-    store.publish(paths)
+    run_and_log_checks(spark, store, run_ts)
     final = store.warehouse()
     return row_counts(final.as_dict(), column="table_name").withColumnRenamed("rows",
                                                                               "row_count")

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.schemas import CHECK_LOG, nullable
 from tillroll.sources.tables import WAREHOUSE_TABLES, Warehouse, table_path
 
 TABLES = ["dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales", "check_log"]
@@ -60,7 +61,12 @@ class WarehouseStore:
         return version
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(*self.paths(version)[table])
+        """A table of a version.  The check log is read with its declared schema, so log
+        files written with 32-bit counts and files with 64-bit counts read together."""
+        paths = self.paths(version)[table]
+        if table == "check_log":
+            return self.spark.read.schema(nullable(CHECK_LOG)).parquet(*paths)
+        return self.spark.read.parquet(*paths)
 
     def warehouse(self, version: int | None = None) -> Warehouse:
         paths = self.paths(version)

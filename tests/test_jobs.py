@@ -288,3 +288,33 @@ def test_check_run_appends_to_the_log(spark, small_folder, tmp_path):
     assert log.count() == old.count() + 10
     assert sorted(r.log_id for r in written) == list(range(top + 1, top + 11))
     assert rows(log.where(F.col("log_id") <= top), old.columns) == rows(old)
+
+
+def test_revenue_totals_agree_across_reports(spark, small_folder):
+    def total(df, col):
+        return df.agg(F.sum(col)).first()[0]
+
+    monthly = total(jobs.sales_monthly(spark, small_folder), "total_revenue_aud")
+    assert monthly == total(jobs.sales_yoy(spark, small_folder), "current_revenue")
+    seasonal = total(jobs.seasonality(spark, small_folder), "revenue_aud")
+    assert seasonal == total(jobs.seasonality_true_3m(spark, small_folder), "revenue_aud")
+    stores = total(jobs.store_performance(spark, small_folder), "total_revenue_aud")
+    by_state = total(jobs.revenue_per_sqm_by_state(spark, small_folder), "revenue")
+    assert stores == by_state
+    products = total(jobs.product_performance(spark, small_folder), "total_revenue_aud")
+    daily = total(jobs.rolling_30d_revenue(spark, small_folder), "daily_revenue")
+    wh = read_warehouse(spark, small_folder)
+    assert products == total(wh.sale.join(wh.product, "product_key"), "revenue_aud")
+    assert daily == total(wh.sale.join(wh.date, "date_key"), "revenue_aud")
+
+
+def test_two_check_runs_a_second_apart(spark, small_folder, tmp_path):
+    store = adopt_folder(spark, small_folder, str(tmp_path / "wh"))
+    first = datetime(2030, 1, 1, 9, 0, 0)
+    pipeline.run_and_log_checks(spark, store, first)
+    pipeline.run_and_log_checks(spark, store, first.replace(second=1))
+    log = store.read("check_log")
+    latest = quality.dq_latest_results(log).collect()
+    assert len(latest) == 10 and {r.run_datetime for r in latest} == {first.replace(second=1)}
+    summary = quality.dq_summary(log).first()
+    assert summary.checks == 20

@@ -318,3 +318,15 @@ def test_two_check_runs_a_second_apart(spark, small_folder, tmp_path):
     assert len(latest) == 10 and {r.run_datetime for r in latest} == {first.replace(second=1)}
     summary = quality.dq_summary(log).first()
     assert summary.checks == 20
+
+
+def test_date_range_reads_only_matching_months(spark, small_folder, tmp_path):
+    sale = read_table(spark, small_folder, "wh_sale")
+    laid = admin.fact_layout(spark, sale, str(tmp_path / "fact"))
+    picked = admin.sales_between(laid, 20230105, 20230210)
+    assert rows(picked, sale.columns) == rows(sale.where("date_key BETWEEN 20230105 AND 20230210"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        picked.explain()
+    assert "PartitionFilters: [isnotnull(year_month" in plan.getvalue()
+    assert "(year_month" in plan.getvalue() and "202301" in plan.getvalue()

@@ -89,6 +89,18 @@ def fact_layout(spark: SparkSession, sale: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sales_between(laid_out: DataFrame, first_key: int, last_key: int) -> DataFrame:
+    """Fact rows dated ``first_key``..``last_key`` (yyyyMMdd) from the year_month layout.
+
+    The date range is also stated on ``year_month``, so whole month folders outside it
+    are pruned before any file is opened; within a month, the date-sorted files let
+    Parquet statistics skip row groups.
+    """
+    return laid_out.where(
+        F.col("year_month").between(first_key // 100, last_key // 100)
+        & F.col("date_key").between(first_key, last_key))
+
+
 def surrogate_keys(staged_product: DataFrame, product: DataFrame) -> DataFrame:
     """Existing products keep their keys; new staged products get dense new keys."""
     existing = product.select("product_id", "product_key", F.lit(False).alias("is_new"))

@@ -330,3 +330,16 @@ def test_date_range_reads_only_matching_months(spark, small_folder, tmp_path):
         picked.explain()
     assert "PartitionFilters: [isnotnull(year_month" in plan.getvalue()
     assert "(year_month" in plan.getvalue() and "202301" in plan.getvalue()
+
+
+def test_full_load_over_empty_staging_changes_nothing(spark, small_folder, tmp_path):
+    staging = read_staging(spark, small_folder)
+    empty = type(staging)(*(df.limit(0) for df in (staging.date, staging.supplier,
+                                                   staging.product, staging.store,
+                                                   staging.sale)))
+    store = adopt_folder(spark, small_folder, str(tmp_path / "wh"))
+    summary = pipeline.full_warehouse_load(spark, empty, store, RUN).collect()
+    assert all(r.inserted == 0 and r.updated == 0 and r.rejected == 0 for r in summary)
+    assert all(r.rows_after == r.rows_before for r in summary)
+    before = read_warehouse(spark, small_folder)
+    assert rows(store.warehouse().supplier) == rows(before.supplier)

@@ -156,7 +156,8 @@ def _staged_run_ts(staging: Staging) -> datetime:
     latest = [df.agg(F.max("load_datetime")).first()[0]
               for df in (staging.date, staging.supplier, staging.product, staging.store,
                          staging.sale)]
-    return max(t for t in latest if t is not None)
+    known = [t for t in latest if t is not None]
+    return max(known) if known else _now()
 
 
 def _write_step(spark: SparkSession, result: loads.LoadResult, purpose: str) -> DataFrame:

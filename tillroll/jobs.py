@@ -95,42 +95,52 @@ def approx_selling_price_quartiles(spark: SparkSession, folder: str) -> DataFram
 # Data quality --------------------------------------------------------------
 
 def dq_null_critical(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with a null sale id, key, revenue or quantity."""
     return quality.dq_null_critical(read_warehouse(spark, folder))
 
 
 def dq_duplicate_sale_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale ids held by two or more fact rows."""
     return quality.dq_duplicate_sale_id(read_warehouse(spark, folder))
 
 
 def dq_orphan_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose date_key has no calendar row."""
     return quality.dq_orphan_date(read_warehouse(spark, folder))
 
 
 def dq_orphan_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose product_key has no product row."""
     return quality.dq_orphan_product(read_warehouse(spark, folder))
 
 
 def dq_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with negative revenue."""
     return quality.dq_negative_revenue(read_warehouse(spark, folder))
 
 
 def dq_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with zero or negative quantity."""
     return quality.dq_quantity(read_warehouse(spark, folder))
 
 
 def dq_discount_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose discount lies outside 0 to 100."""
     return quality.dq_discount_range(read_warehouse(spark, folder))
 
 
 def dq_cost_below_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose unit cost is not below unit price (a warning)."""
     return quality.dq_cost_below_price(read_warehouse(spark, folder))
 
 
 def dq_date_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows against the days between its first and last date."""
     return quality.dq_date_completeness(read_warehouse(spark, folder))
 
 
 def dq_reliability_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers whose reliability score lies outside 0 to 1."""
     return quality.dq_reliability_range(read_warehouse(spark, folder))
 
 
@@ -408,3 +418,14 @@ def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar rebuilt from its rules over the span of the warehouse calendar."""
     return calendar.calendar_for_span(read_table(spark, folder, "wh_date"))
+
+
+def price_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue price changes each staged product delivery would make."""
+    return cleansing.price_change_audit(read_table(spark, folder, "stage_product"),
+                                        read_table(spark, folder, "wh_product"))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale delivery: lines dated more than 30 days before it arrived."""
+    return cleansing.late_arrivals(read_table(spark, folder, "stage_sale"))

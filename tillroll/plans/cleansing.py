@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tillroll.functions.parse import (
     INT_LITERAL, ISO_DATE, int_literal, natural_key, plain_decimal, yn_flag,
 )
+from tillroll.functions.decimals import round_ratio
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.plans.reports import catalogue_margin_expr
 from tillroll.schemas import FACT_MONEY, STAGE_COLUMNS
@@ -114,3 +115,47 @@ def collated_key_match(stage_sale: DataFrame, product: DataFrame, store: DataFra
             .join(bounded_broadcast(products), "_np", "left")
             .join(bounded_broadcast(stores), "_ns", "left")
             .select("product_id", "store_id", "product_key", "store_key", "lines"))
+
+
+def price_change_audit(staged_product: DataFrame, product: DataFrame) -> DataFrame:
+    """Catalogue price changes a product delivery would make, per product and delivery.
+
+    For each accepted staged line of a known product (key present, cost and price
+    parse) whose price differs from the warehouse price: the old and new price, the
+    change and the change in percent of the old price (null when the old price is 0).
+    """
+    money = T.DecimalType(10, 2)
+    staged = (staged_product
+              .select(natural_key("product_id").alias("_nk"), "load_datetime",
+                      plain_decimal("unit_cost_aud", money).alias("_cost"),
+                      plain_decimal("unit_price_aud", money).alias("new_price_aud"))
+              .where(F.col("_nk").isNotNull() & F.col("_cost").isNotNull()
+                     & F.col("new_price_aud").isNotNull())
+              .distinct())
+    current = product.select(natural_key("product_id").alias("_nk"), "product_id",
+                             F.col("unit_price_aud").alias("old_price_aud"))
+    changed = (staged.join(bounded_broadcast(current), "_nk")
+               .where(~F.col("new_price_aud").eqNullSafe(F.col("old_price_aud"))))
+    change = (F.col("new_price_aud") - F.col("old_price_aud")).cast(T.DecimalType(11, 2))
+    return changed.select(
+        "product_id", "load_datetime", "old_price_aud", "new_price_aud",
+        change.alias("change_aud"),
+        round_ratio(change, F.col("old_price_aud"), multiplier=100,
+                    out_type=T.DecimalType(20, 2)).alias("change_pct"))
+
+
+def late_arrivals(staged_sale: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per delivery: sale lines dated more than ``late_days`` before the delivery.
+
+    Counts lines with a parseable yyyyMMdd date: all of them, the late ones, and the
+    oldest sale date seen, to size back-dated corrections per delivery.
+    """
+    dated = staged_sale.select(
+        "load_datetime",
+        F.try_to_date(F.trim(F.col("date_id")), "yyyyMMdd").alias("_day"))
+    dated = dated.where(F.col("_day").isNotNull() & F.trim("date_id").rlike("^[0-9]{8}$"))
+    lag = F.datediff(F.to_date("load_datetime"), F.col("_day"))
+    return dated.groupBy("load_datetime").agg(
+        F.count(F.lit(1)).cast("long").alias("dated_lines"),
+        F.count_if(lag > late_days).cast("long").alias("late_lines"),
+        F.min("_day").alias("oldest_sale_date"))

@@ -68,3 +68,9 @@ def yn_flag(col: Column | str) -> Column:
 def natural_key(col: Column | str) -> Column:
     """Natural keys compare upper-cased with trailing spaces removed."""
     return F.upper(F.rtrim(_c(col)))
+
+
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.timestamp_diff("MICROSECOND", epoch, _c(col))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
-from tillroll.functions.parse import natural_key
+from tillroll.functions.parse import natural_key, ntz_micros
 from tillroll.operators.keys import max_key, number_rows
 from tillroll.plans import quality, reports
 from tillroll.sources.tables import Warehouse
@@ -121,8 +121,8 @@ def dedupe_staging(staged_sale: DataFrame) -> DataFrame:
     """
     cols = schemas.STAGE_COLUMNS["fact_sales"]
     key = F.rtrim("sale_id")
-    pick = F.min(F.struct((-F.unix_micros(F.col("load_datetime").cast("timestamp")))
-                          .alias("_newest"), *cols, "load_datetime"))
+    pick = F.min(F.struct((-ntz_micros("load_datetime")).alias("_newest"), *cols,
+                          "load_datetime"))
     grouped = (staged_sale.where(F.col("sale_id").isNotNull() & (key != ""))
                .groupBy(key.alias("_sid"))
                .agg(pick.alias("_row"), F.count(F.lit(1)).cast("long").alias("lines")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.decimals import round_ratio
+from tillroll.functions.parse import ntz_micros
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from tillroll.sources.tables import Warehouse
 
@@ -268,8 +269,8 @@ def dq_pass_rate(log: DataFrame, gap_seconds: int = 60) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("status") == "PASS").alias("_passed"),
         F.sum("records_failed").alias("_failed"))
-    stamps = stamps.withColumn("_us", F.unix_micros(F.col("run_datetime").cast("timestamp"))) \
-        .withColumn("_bucket", F.floor(F.col("_us") / width))
+    stamps = (stamps.withColumn("_us", ntz_micros("run_datetime"))
+              .withColumn("_bucket", F.floor(F.col("_us") / width)))
     bucket_last = stamps.groupBy("_bucket").agg(F.max("_us").alias("_prev_bucket_last")) \
         .withColumn("_bucket", F.col("_bucket") + 1)
     in_bucket = Window.partitionBy("_bucket").orderBy("_us")

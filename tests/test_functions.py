@@ -1,4 +1,7 @@
-"""Parsing, rounding, numbering, ranking and distinct counting on hand-built rows."""
+"""Parsing, rounding, numbering, ranking and distinct counting on hand-built rows.
+
+All values, including the deliberately malformed numbers and flags, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -90,7 +90,9 @@ class Stop(RuntimeError):
     pass
 
 
-def test_restart_equals_uninterrupted(spark, small_folder, tmp_path):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_restart_equals_uninterrupted(spark, request, tmp_path, which):
+    small_folder = request.getfixturevalue(which)
     staging = read_staging(spark, small_folder)
     clean = adopt_folder(spark, small_folder, str(tmp_path / "clean"))
     pipeline.full_warehouse_load(spark, staging, clean, RUN)
@@ -112,7 +114,9 @@ def test_restart_equals_uninterrupted(spark, small_folder, tmp_path):
         assert rows(getattr(a, name)) == rows(getattr(b, name)), name
 
 
-def test_streaming_ingest_matches_batch_load(spark, small_folder, tmp_path):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_streaming_ingest_matches_batch_load(spark, request, tmp_path, which):
+    small_folder = request.getfixturevalue(which)
     stage_sale = read_table(spark, small_folder, "stage_sale")
     times = [r[0] for r in stage_sale.select("load_datetime").distinct()
              .orderBy("load_datetime").collect()]

@@ -5,16 +5,14 @@ sale_id) pair: partial aggregation cannot shrink a nearly unique key, so the
 first exchange carries every fact row with all its group keys.
 
 Here only the id column is shuffled, to find the ids held by more than one
-row.  Rows whose id is held once can be counted with a plain (map-side
-combined) count; only rows of repeated ids need a distinct count, and those
-are few.  The repeated ids are broadcast only when their number is proven
-small; otherwise the plain distinct count is used.
+row.  Rows whose id is held once are counted with a plain (map-side combined)
+count; only rows of repeated ids feed the distinct count, and those are few.
+The repeated ids are broadcast only when their number is proven small;
+otherwise the plain distinct count is used.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +45,13 @@ def group_with_distinct(rows: DataFrame, keys: list[str], id_col: str, out: str,
         return rows.groupBy(*keys).agg(F.count_distinct(id_col).alias(out), *aggs)
     marked = rows.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), id_col,
                        "left")
+    # Rows of ids held once are counted directly; only repeated ids enter the distinct
+    # count.  For every other row the distinct input is null, so Spark's partial
+    # aggregate on (keys, input) collapses them map-side: the shuffle carries about one
+    # row per group and map task plus the rows of repeated ids.
     single = F.count_if(F.col(id_col).isNotNull() & F.col("_repeated").isNull())
-    main = marked.groupBy(*keys).agg(single.alias("_single"), *aggs)
-    multi = (marked.where(F.col("_repeated")).groupBy(*keys)
-             .agg(F.count_distinct(id_col).alias("_multi")))
-    multi = multi.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_multi")
-    same = reduce(lambda a, b: a & b, [main[k].eqNullSafe(multi[f"_k_{k}"]) for k in keys])
-    joined = main.join(F.broadcast(multi), same, "left")
-    counted = (F.col("_single") + F.coalesce(F.col("_multi"), F.lit(0))).cast("long")
-    agg_names = [c for c in main.columns if c not in keys and c != "_single"]
-    return joined.select(*keys, counted.alias(out), *agg_names)
+    multi = F.count_distinct(F.when(F.col("_repeated"), F.col(id_col)))
+    agg = marked.groupBy(*keys).agg(single.alias("_single"), multi.alias("_multi"), *aggs)
+    counted = (F.col("_single") + F.col("_multi")).cast("long")
+    agg_names = [c for c in agg.columns if c not in keys and c not in ("_single", "_multi")]
+    return agg.select(*keys, counted.alias(out), *agg_names)

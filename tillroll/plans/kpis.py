@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tillroll.functions.decimals import round_ratio
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.plans.reports import MONEY, supplier_totals
+from tillroll.session import checkpoint_root
 from tillroll.sources.tables import Warehouse
 
 
@@ -56,6 +57,9 @@ def eofy_vs_prior_year(wh: Warehouse) -> DataFrame:
               .groupBy("financial_year")
               .agg(F.sum("revenue_aud").cast(MONEY).alias("eofy_revenue"))
               .withColumn("_start", _fy_start(F.col("financial_year"))))
+    # One row per financial year, read twice: written once instead of aggregating twice.
+    checkpoint_root(wh.sale.sparkSession)
+    per_fy = per_fy.checkpoint(eager=True)
     prior = per_fy.select((F.col("_start") + 1).alias("_next"),
                           F.col("eofy_revenue").alias("prior_eofy_revenue"))
     out = per_fy.join(prior, per_fy._start == prior._next, "left")

@@ -22,6 +22,7 @@ from tillroll.functions.decimals import margin_pct, round_mean, round_ratio
 from tillroll.operators.distinct import group_with_distinct
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.ranking import dense_rank_desc
+from tillroll.session import checkpoint_root
 from tillroll.sources.tables import Warehouse
 
 MONEY = T.DecimalType(22, 2)
@@ -87,6 +88,10 @@ def sales_yoy(wh: Warehouse) -> DataFrame:
         "current_transactions",
         [_sum("revenue_aud").alias("current_revenue"),
          _sum("gross_profit_aud").alias("current_gp")], id_source=wh.sale)
+    # The monthly aggregate is small and read twice (this year, last year): write it
+    # once so the fact is not scanned and aggregated a second time.
+    checkpoint_root(wh.sale.sparkSession)
+    monthly = monthly.checkpoint(eager=True)
     prior = monthly.select(
         (F.col("year") + 1).cast("smallint").alias("_next_year"), F.col("month").alias("_m"),
         F.col("category").alias("_c"), F.col("state").alias("_s"),

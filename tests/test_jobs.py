@@ -106,8 +106,7 @@ def test_restart_equals_uninterrupted(spark, request, tmp_path, which):
         assert store.version() == 1
         if stop_at == "dim_store":
             partial = pipeline.run_folders(store, staging, 1).output("fact_sales")
-            read_table(spark, small_folder, "wh_sale").limit(3).write.mode(
-                "overwrite").parquet(partial)
+            read_table(spark, small_folder, "wh_sale").write.mode("overwrite").parquet(partial)
     pipeline.full_warehouse_load(spark, staging, store, RUN)
     a, b = clean.warehouse(), store.warehouse()
     for name in ("date", "supplier", "product", "store", "sale"):

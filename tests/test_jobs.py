@@ -346,3 +346,24 @@ def test_full_load_over_empty_staging_changes_nothing(spark, small_folder, tmp_p
     assert all(r.rows_after == r.rows_before for r in summary)
     before = read_warehouse(spark, small_folder)
     assert rows(store.warehouse().supplier) == rows(before.supplier)
+
+
+def test_writes_are_refused_when_a_rule_breaks(spark, small_folder, tmp_path):
+    from tillroll.operators.constraints import ConstraintViolation, write_checked
+
+    names = ["wh_sale", "wh_product", "wh_store", "wh_supplier", "wh_date"]
+    tables = {n: read_table(spark, small_folder, n) for n in names}
+    target = {n: str(tmp_path / n) for n in names}
+    with pytest.raises(ConstraintViolation):
+        write_checked(tables, target)
+    assert not any(os.path.exists(p) for p in target.values())
+    clean = dict(tables)
+    sale = tables["wh_sale"]
+    clean["wh_sale"] = (sale.join(tables["wh_date"].select("date_key"), "date_key", "left_semi")
+                        .join(tables["wh_product"].select("product_key"), "product_key",
+                              "left_semi")
+                        .join(tables["wh_store"].select("store_key"), "store_key", "left_semi")
+                        .dropna()
+                        .dropDuplicates(["sale_id"]))
+    write_checked({n: clean[n] for n in names}, {"wh_sale": target["wh_sale"]})
+    assert spark.read.parquet(target["wh_sale"]).count() == clean["wh_sale"].count()

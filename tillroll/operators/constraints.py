@@ -84,3 +84,15 @@ def enforce(tables: dict[str, DataFrame]) -> None:
     if broken:
         r = broken[0]
         raise ConstraintViolation(f"{r.table_name}.{r.column_name} breaks {r.rule}")
+
+
+def write_checked(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    """Write warehouse tables only if none breaks a declared rule.
+
+    ``tables`` are keyed by warehouse name (wh_sale, wh_product, ...); ``paths`` gives
+    the Parquet folder for each name to write.  All rules are evaluated first, so a
+    violation leaves every target untouched.
+    """
+    enforce(tables)
+    for name, path in paths.items():
+        tables[name].write.mode("overwrite").parquet(path)

@@ -233,6 +233,8 @@ def end_to_end_run(spark: SparkSession, csv_folder: str, store: WarehouseStore,
                       staged["dim_store"], staged["fact_sales"])
     full_warehouse_load(spark, staging, store, run_ts)
     run_and_log_checks(spark, store, run_ts)
-    final = store.warehouse()
-    return row_counts(final.as_dict(), column="table_name").withColumnRenamed("rows",
-                                                                              "row_count")
+    counts = [(r["table_name"], r["rows"]) for r in
+              row_counts(store.warehouse().as_dict(), column="table_name").collect()]
+    for name, rows in counts:
+        print(f"{name}: {rows} rows")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -8,7 +8,6 @@ laptops) without the setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,7 +56,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run below the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    path = f"{root}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    # Spark creates the folder on the first write; nothing is created here.
+    return f"{root}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"

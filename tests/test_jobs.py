@@ -367,3 +367,10 @@ def test_writes_are_refused_when_a_rule_breaks(spark, small_folder, tmp_path):
                         .dropDuplicates(["sale_id"]))
     write_checked({n: clean[n] for n in names}, {"wh_sale": target["wh_sale"]})
     assert spark.read.parquet(target["wh_sale"]).count() == clean["wh_sale"].count()
+
+
+def test_lazy_and_materialised_yoy_agree(spark, small_folder):
+    from tillroll.plans import reports
+
+    wh = read_warehouse(spark, small_folder)
+    assert rows(reports.sales_yoy(wh, materialize=False)) == rows(reports.sales_yoy(wh))

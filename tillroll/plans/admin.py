@@ -44,9 +44,13 @@ def warehouse_init(spark: SparkSession, location: str, reset: bool = False) -> D
     return spark.createDataFrame(rows, "namespace string, table_name string, columns int")
 
 
+def _lazy_sales_yoy(wh: Warehouse) -> DataFrame:
+    return reports.sales_yoy(wh, materialize=False)
+
+
 REPORTS = {
     "vw_sales_monthly": reports.sales_monthly,
-    "vw_sales_yoy": reports.sales_yoy,
+    "vw_sales_yoy": _lazy_sales_yoy,
     "vw_product_performance": reports.product_performance,
     "vw_store_performance": reports.store_performance,
     "vw_seasonality": reports.seasonality,

@@ -79,8 +79,13 @@ def sales_monthly(wh: Warehouse) -> DataFrame:
     )
 
 
-def sales_yoy(wh: Warehouse) -> DataFrame:
-    """Monthly revenue by category and state against the same month one year earlier."""
+def sales_yoy(wh: Warehouse, materialize: bool = True) -> DataFrame:
+    """Monthly revenue by category and state against the same month one year earlier.
+
+    With ``materialize`` the small monthly aggregate is written once and self-joined
+    (the fact is read once); without it the report stays fully lazy, as a SQL view
+    must, and Spark aggregates the fact for each side of the self-join.
+    """
     rows = star(wh, ["year", "month", "month_name"], ["state"], ["category"],
                 ["sale_id", "revenue_aud", "gross_profit_aud"])
     monthly = group_with_distinct(
@@ -90,8 +95,9 @@ def sales_yoy(wh: Warehouse) -> DataFrame:
          _sum("gross_profit_aud").alias("current_gp")], id_source=wh.sale)
     # The monthly aggregate is small and read twice (this year, last year): write it
     # once so the fact is not scanned and aggregated a second time.
-    checkpoint_root(wh.sale.sparkSession)
-    monthly = monthly.checkpoint(eager=True)
+    if materialize:
+        checkpoint_root(wh.sale.sparkSession)
+        monthly = monthly.checkpoint(eager=True)
     prior = monthly.select(
         (F.col("year") + 1).cast("smallint").alias("_next_year"), F.col("month").alias("_m"),
         F.col("category").alias("_c"), F.col("state").alias("_s"),

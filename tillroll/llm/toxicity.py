@@ -100,8 +100,8 @@ class Network:
 def _empty_network(seed: int) -> Network:
     random = np.random.default_rng(seed)
     draw = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
-    vectors = draw(_BLANK + 1, VECTOR) * np.float32(0.3)
-    vectors[-1] = 0
+    # Words that training never met add nothing.
+    vectors = np.zeros((_BLANK + 1, VECTOR), np.float32)
     return Network(vectors, draw(2, VECTOR, 3 * HIDDEN), np.zeros((2, 1, 3 * HIDDEN), np.float32), draw(2, HIDDEN, 3 * HIDDEN),
                    draw(2 * HIDDEN), draw(2 * HIDDEN), np.zeros(1, np.float32))
 
@@ -112,7 +112,7 @@ def slopes(net: Network, inputs: np.ndarray, labels: np.ndarray) -> tuple[dict[s
     summed = net.vectors[steps].sum(axis=2)
     turned = np.stack([summed, summed[::-1]], axis=1)
     states, kept = net.read(turned @ net.enter + net.offset, keep=True)
-    blank = steps[..., 0] == _BLANK
+    blank = steps.min(axis=2) == _BLANK
     both, weight, pooled, score = net.pool(states, blank)
     error = ((1 / (1 + np.exp(-score.clip(-30, 30))) - labels) / len(labels)).astype(np.float32)
     out = {"leave": pooled.T @ error, "bias": error.sum(keepdims=True)}
@@ -166,13 +166,17 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 5, rate: floa
     places, owner = windows(counts)
     seen = {name: np.full_like(getattr(net, name), 1e-6) for name in ("vectors", "enter", "offset", "recur", "look", "leave", "bias")}
     toxic = labels[owner] == 1
-    # A first look at up to four windows of each text, then at the worst of each toxic one.
-    chosen = np.flatnonzero(random.random(len(owner)) * np.bincount(owner)[owner] < 4)
+    # A first look at some windows of each text, then at the worst of each toxic one.
+    some_windows = max(4, 12_000 // len(texts))
+    draw = lambda: random.random(len(owner)) * np.bincount(owner)[owner] < some_windows
+    chosen = np.flatnonzero(draw())
     for turn in range(rounds):
         order = random.permutation(chosen)
-        for at in range(0, len(order), 256):
-            some = order[at:at + 256]
+        for at in range(0, len(order), 128):
+            some = order[at:at + 128]
             batch = inputs[places[some]]
+            # Half of the inputs are left out, so that none is relied on alone.
+            batch = np.where(random.random(batch.shape) < 0.5, _BLANK, batch)
             slope, _ = slopes(net, batch, labels[owner[some]])
             touched, where = np.unique(batch.transpose(1, 0, 2).ravel(), return_inverse=True)
             rows = np.stack([np.bincount(where, column, len(touched)) for column in slope.pop("vectors").T], axis=1)
@@ -185,8 +189,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 5, rate: floa
         scores = window_scores(net, inputs[:-1], places, net.tables())
         worst = np.lexsort((-scores, owner))
         worst = worst[np.concatenate([[True], np.diff(owner[worst]) > 0])]
-        some = random.random(len(owner)) * np.bincount(owner)[owner] < 3
-        chosen = np.unique(np.concatenate([worst, np.flatnonzero(some & ~toxic)]))
+        chosen = np.unique(np.concatenate([worst, np.flatnonzero(draw() & ~toxic)]))
     # Put the cut between the classes at the threshold.
     top, cut = scores[worst], np.sort(scores[worst])
     middles = (cut[1:] + cut[:-1]) / 2
@@ -212,6 +215,14 @@ def train_toxicity(examples: DataFrame) -> Network:
     return fit([np.frombuffer(i, np.int32).reshape(-1, 3) for i in got["inputs"]], got["label"].to_numpy(np.float32))
 
 
+def _scores(texts: Sequence[bytes | None], net: Network, tables: np.ndarray) -> np.ndarray:
+    worst = np.full(len(texts), -30.0)
+    for first, counts, inputs in word_inputs(texts):
+        places, owner = windows(counts)
+        np.maximum.at(worst, first + owner, window_scores(net, inputs, places, tables))
+    return 1 / (1 + np.exp(-(worst + net.shift).clip(-30, 30)))
+
+
 def score_toxicity(docs: DataFrame, net: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text: the key and ``score`` (0 to 1, higher: toxic is likelier).
 
@@ -222,13 +233,22 @@ def score_toxicity(docs: DataFrame, net: Network, key: str = "doc_id", text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = net.tables()
         for batch in batches:
-            worst = np.full(batch.num_rows, -30.0)
-            for first, counts, inputs in word_inputs(batch.column(1).to_pylist()):
-                places, owner = windows(counts)
-                np.maximum.at(worst, first + owner, window_scores(net, inputs, places, tables))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-(worst + net.shift).clip(-30, 30))))], ["key", "score"])
+                [batch.column(0), pa.array(_scores(batch.column(1).to_pylist(), net, tables))], ["key", "score"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key), F.col(text).cast("binary")).mapInArrow(
         run, f"key {kind}, score double").withColumnRenamed("key", key)
+
+
+def drop_toxic(docs: DataFrame, net: Network, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below ``threshold``."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = net.tables()
+        for batch in batches:
+            texts = batch.column(place).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(_scores(texts, net, tables) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

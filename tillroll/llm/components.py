@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return linked.where("src <> dst").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """True when every node with an edge down has just that one, to a node with none."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("dst", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where(
+        "down > 1 or down = 1 and up = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``src``, ``dst``: long) with the least node it reaches.
 
@@ -35,22 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = new_workspace(spark, "components")
-
-    def written(df: DataFrame, at: int) -> tuple[DataFrame, tuple]:
-        path = f"{folder}/{at}"
-        df.write.parquet(path)
-        df = spark.read.parquet(path)
-        total = df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
-        return df, tuple(total)
-
-    now, mark = written(edges.where("src <> dst").select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), 0)
-    at = 0
-    while mark[0]:
-        at += 1
-        now, after = written(_star(_star(now, large=True), large=False), at)
-        if after == mark:
-            break
-        mark = after
-    return now.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
-        now.select("dst", "dst").distinct())
+    now = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    for at in count():
+        now.write.parquet(f"{folder}/{at}")
+        now = spark.read.parquet(f"{folder}/{at}")
+        if _settled(now):
+            return now.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
+                now.select("dst", "dst").distinct())
+        now = _star(_star(now, large=True), large=False)
+    raise AssertionError("unreachable")

@@ -194,9 +194,9 @@ def _links(sets: DataFrame, areas: DataFrame, percent: int, cell_shingles: int)
                       o -> named_struct('a', least(o, block), 'b', greatest(o, block))))""")).alias("cell"))
 
     def run(cell: pd.DataFrame) -> pd.DataFrame:
-        ids = cell["set_id"].to_numpy()
         groups = link_sets(list(cell["shingles"]), percent)
-        return pd.DataFrame({"src": ids, "dst": ids[groups]})[ids != ids[groups]]
+        least = cell["set_id"].groupby(groups).transform("min")
+        return pd.DataFrame({"src": cell["set_id"], "dst": least})[cell["set_id"] != least]
 
     return (sets.select("set_id", "shingles").join(cells, "set_id")
             .groupBy("area", "cell.a", "cell.b").applyInPandas(run, "src long, dst long"))

@@ -186,7 +186,11 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 5, rate: floa
             for name, value in slope.items():
                 seen[name] += value ** 2
                 getattr(net, name)[...] -= rate * value / np.sqrt(seen[name])
-        scores = window_scores(net, inputs[:-1], places, net.tables())
+        scores, tables = np.empty(len(places), np.float32), net.tables()
+        for at in range(0, len(places), 4096):
+            some = places[at:at + 4096]
+            low, high = np.where(some < 0, len(inputs), some).min(), some.max() + 1
+            scores[at:at + 4096] = window_scores(net, inputs[low:high], np.where(some < 0, -1, some - low), tables)
         worst = np.lexsort((-scores, owner))
         worst = worst[np.concatenate([[True], np.diff(owner[worst]) > 0])]
         chosen = np.unique(np.concatenate([worst, np.flatnonzero(draw() & ~toxic)]))

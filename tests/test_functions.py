@@ -1,11 +1,13 @@
-"""Parsing, rounding, numbering, ranking and distinct counting on hand-built rows.
+"""Parsing, rounding, numbering and ranking on hand-built rows.
 
 All values, including the deliberately malformed numbers and flags, are made up for the tests.
 """
 
 from __future__ import annotations
 
+import time
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -13,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.decimals import margin_pct, round_mean, round_ratio
-from tillroll.functions.parse import int_literal, iso_date, natural_key, plain_decimal, yn_flag
-from tillroll.operators.distinct import group_with_distinct
+from tillroll.functions.parse import int_literal, iso_date, natural_key, plain_decimal, time_literal, yn_flag
 from tillroll.operators.keys import number_rows
 from tillroll.operators.ranking import dense_rank_desc
 from tillroll.plans.reports import catalogue_margin_expr, lead_time_band, risk_band
@@ -117,15 +118,16 @@ def test_dense_rank_desc(spark):
     assert got == {0: 2, 1: 3, 2: 5, 3: 2, 4: 4, 5: 5, 6: 3, 7: 1}
 
 
-@pytest.mark.parametrize("max_repeated", [0, 100])
-def test_group_with_distinct_matches_count_distinct(spark, max_repeated):
-    rows = [("a", "s1", 1), ("a", "s1", 2), ("a", "s2", 3), ("b", "s1", 4), ("b", None, 5),
-            (None, "s3", 6), (None, "s3", 7), ("b", "s4", 8), ("c", "s5", 9), ("c", "s5", 1)]
-    df = spark.createDataFrame(rows, "g string, id string, x int")
-    got = group_with_distinct(df, ["g"], "id", "n", [F.sum("x").alias("sx")],
-                              max_repeated=max_repeated)
-    want = df.groupBy("g").agg(F.count_distinct("id").alias("n"), F.sum("x").alias("sx"))
-    assert rows_of(got) == rows_of(want)
+@pytest.mark.parametrize("zone", ["UTC", "Australia/Sydney"])
+def test_time_literal_ignores_the_process_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        text = spark.range(1).select(time_literal(datetime(2025, 1, 7, 3, 4, 5, 60)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert text == "2025-01-07 03:04:05.00006"
 
 
 def rows_of(df):

@@ -6,13 +6,15 @@ import contextlib
 import io
 import os
 import warnings
+from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.plans import admin, loads, pipeline, quality
+from tillroll.plans import admin, cleansing, loads, pipeline, quality
 from tillroll.schemas import STAGE_COLUMNS
 from tillroll.sources import csv
 from tillroll.sources.store import adopt_folder
@@ -374,3 +376,50 @@ def test_lazy_and_materialised_yoy_agree(spark, small_folder):
 
     wh = read_warehouse(spark, small_folder)
     assert rows(reports.sales_yoy(wh, materialize=False)) == rows(reports.sales_yoy(wh))
+
+
+def test_a_stopped_load_takes_corrected_staging(spark, small_folder, tmp_path):
+    """Corrections that change neither the number of lines nor their times are applied."""
+    store, staging = adopt_folder(spark, small_folder, str(tmp_path)), read_staging(spark, small_folder)
+
+    def stop(step: str) -> None:
+        if step == "dim_supplier":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        pipeline.full_warehouse_load(spark, staging, store, RUN, after_step=stop)
+    assert pipeline.staging_fingerprint(staging) == pipeline.staging_fingerprint(read_staging(spark, small_folder))
+    corrected = replace(staging, supplier=staging.supplier.withColumn("supplier_name", F.concat(F.lit("New "), "supplier_name")))
+    pipeline.full_warehouse_load(spark, corrected, store, RUN)
+    names = [r[0] for r in store.warehouse().supplier.select("supplier_name").collect()]
+    assert sum(name.startswith("New ") for name in names) > 30
+
+
+def test_price_changes_follow_the_deliveries(spark):
+    """A repeated price is no change, a second change starts from the first, ambiguous lines are out."""
+    first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    price = {("A", first): ["5"], ("A", second): ["5"], ("B", first): ["6"], ("B", second): ["8"], ("C", first): ["7", "9"],
+             ("C", second): ["7"], ("D", first): ["4"], ("E", first): ["N/A"]}
+    names = STAGE_COLUMNS["dim_product"]
+    lines = [tuple({"product_id": key, "unit_cost_aud": "1", "unit_price_aud": p}.get(c) for c in names) + (at,)
+             for (key, at), prices in price.items() for p in prices]
+    staged = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in names) + ", load_datetime timestamp_ntz")
+    product = spark.createDataFrame([(k, Decimal(4)) for k in "ABCDE"], "product_id string, unit_price_aud decimal(10,2)")
+    got = cleansing.price_change_audit(staged, product).select("product_id", "load_datetime", "old_price_aud", "new_price_aud").collect()
+    assert sorted(map(tuple, got)) == [("A", first, 4, 5), ("B", first, 4, 6), ("B", second, 6, 8), ("C", second, 4, 7)]
+
+
+def test_a_stream_rejects_lines_of_one_sale_in_two_files(spark, small_folder, tmp_path):
+    """The stream sees a delivery whole, so it loads what the batch load does."""
+    wh, staged = read_warehouse(spark, small_folder), read_table(spark, small_folder, "stage_sale")
+    landing = f"{tmp_path}/landing"
+    for number, at in enumerate(r[0] for r in staged.select("load_datetime").distinct().collect()):
+        one = staged.where(F.col("load_datetime").cast("string") == str(at))
+        one.write.parquet(f"{landing}/{number}")
+        # Invented second lines of sales, in a file of their own.
+        one.limit(20).withColumn("revenue_aud", F.lit("1.00")).write.mode("append").parquet(f"{landing}/{number}")
+    job = FactIngest(spark, [table_path(small_folder, "wh_sale")], wh.date, wh.product, wh.store, f"{tmp_path}/fact", RUN)
+    job.start(landing).awaitTermination()
+    everything = spark.read.parquet(f"{landing}/*")
+    batch = loads.load_fact_sales(everything, wh.sale, wh.date, wh.product, wh.store, RUN).table
+    assert rows(job.result().appended, ["sale_id", "revenue_aud"]) == rows(batch, ["sale_id", "revenue_aud"])

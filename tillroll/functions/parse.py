@@ -7,6 +7,8 @@ callers decide whether null means "reject the line" or "store null".
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,3 +76,8 @@ def ntz_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, whatever the session zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
     return F.timestamp_diff("MICROSECOND", epoch, _c(col))
+
+
+def time_literal(moment: datetime) -> Column:
+    """A zone-less timestamp constant, the same in every process and session time zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast(T.TimestampNTZType())

@@ -10,10 +10,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll import schemas
-from tillroll.functions.parse import natural_key, ntz_micros
+from tillroll.functions.parse import natural_key, ntz_micros, time_literal
 from tillroll.operators.keys import max_key, number_rows
 from tillroll.plans import quality, reports
 from tillroll.sources.tables import Warehouse
@@ -163,7 +162,7 @@ def with_defaults(df: DataFrame, table: str, run_ts: datetime) -> DataFrame:
             out = out.withColumn(name, F.lit(value).cast(schema[name].dataType))
     if "dw_insert_datetime" not in out.columns:
         out = out.withColumn("dw_insert_datetime",
-                             F.lit(run_ts).cast(T.TimestampNTZType()))
+                             time_literal(run_ts))
     return out
 
 
@@ -192,5 +191,5 @@ def injected_copies(sale: DataFrame, prefix: str, first_keys: int, overrides: di
     out = out.withColumn("sale_key", F.lit(top) + F.col("_i"))
     for col, expr in overrides.items():
         out = out.withColumn(col, expr.cast(schemas.FACT_SALES[col].dataType))
-    out = out.withColumn("dw_insert_datetime", F.lit(run_ts).cast(T.TimestampNTZType()))
+    out = out.withColumn("dw_insert_datetime", time_literal(run_ts))
     return out.select(*[f.name for f in schemas.FACT_SALES.fields])

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,23 +118,28 @@ def collated_key_match(stage_sale: DataFrame, product: DataFrame, store: DataFra
 
 
 def price_change_audit(staged_product: DataFrame, product: DataFrame) -> DataFrame:
-    """Catalogue price changes a product delivery would make, per product and delivery.
+    """Catalogue price changes the staged product deliveries make, per product and delivery.
 
-    For each accepted staged line of a known product (key present, cost and price
-    parse) whose price differs from the warehouse price: the old and new price, the
-    change and the change in percent of the old price (null when the old price is 0).
+    Follows the product load: lines without a key, cost or price are left out, and so is a
+    product with two different lines in one delivery.  Each delivery is compared with the
+    price that the one before it left, the first with the warehouse.  Returns the old and
+    new price, the change and the change in percent of the old price (null when that is 0).
     """
     money = T.DecimalType(10, 2)
+    other = [F.col(c) for c in STAGE_COLUMNS["dim_product"] if c != "product_id"]
     staged = (staged_product
-              .select(natural_key("product_id").alias("_nk"), "load_datetime",
+              .select(natural_key("product_id").alias("_nk"), "load_datetime", F.struct(*other).alias("_line"),
                       plain_decimal("unit_cost_aud", money).alias("_cost"),
                       plain_decimal("unit_price_aud", money).alias("new_price_aud"))
               .where(F.col("_nk").isNotNull() & F.col("_cost").isNotNull()
                      & F.col("new_price_aud").isNotNull())
-              .distinct())
-    current = product.select(natural_key("product_id").alias("_nk"), "product_id",
-                             F.col("unit_price_aud").alias("old_price_aud"))
-    changed = (staged.join(bounded_broadcast(current), "_nk")
+              .groupBy("_nk", "load_datetime")
+              .agg(F.count_distinct("_line").alias("_variants"), F.max("new_price_aud").alias("new_price_aud"))
+              .where("_variants = 1"))
+    before = F.lag("new_price_aud").over(Window.partitionBy("_nk").orderBy("load_datetime"))
+    current = product.select(natural_key("product_id").alias("_nk"), "product_id", "unit_price_aud")
+    changed = (staged.withColumn("_before", before).join(bounded_broadcast(current), "_nk")
+               .withColumn("old_price_aud", F.coalesce("_before", "unit_price_aud"))
                .where(~F.col("new_price_aud").eqNullSafe(F.col("old_price_aud"))))
     change = (F.col("new_price_aud") - F.col("old_price_aud")).cast(T.DecimalType(11, 2))
     return changed.select(

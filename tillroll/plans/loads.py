@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.parse import (
-    int_literal, iso_date, natural_key, plain_decimal, yn_flag,
+    int_literal, iso_date, natural_key, plain_decimal, time_literal, yn_flag,
 )
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.keys import max_key, number_rows
@@ -128,7 +128,7 @@ def upsert_dimension(spec: DimensionSpec, staged: DataFrame, current: DataFrame,
     new = number_rows(new, ["_first", NKEY], spec.surrogate_key,
                       base=max_key(current, spec.surrogate_key))
     new = new.select(spec.surrogate_key, *spec.columns,
-                     F.lit(run_ts).cast(T.TimestampNTZType()).alias("dw_insert_datetime"))
+                     time_literal(run_ts).alias("dw_insert_datetime"))
     table = kept.unionByName(new)
 
     inserted = per_key.where(F.col("_skey").isNull()).select(NKEY)
@@ -364,7 +364,7 @@ def load_fact_sales(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
     appended = number_rows(appended, [DELIVERY, "_nsid"], "sale_key",
                            base=max_key(wh_fact, "sale_key"))
     table = appended.select(*FACT_COLUMNS,
-                            F.lit(run_ts).cast(T.TimestampNTZType()).alias("dw_insert_datetime"))
+                            time_literal(run_ts).alias("dw_insert_datetime"))
     inserted = table.select("sale_id")
     updated = table.select("sale_id").limit(0)
     return LoadResult("fact_sales", table, rejects, inserted, updated, {"lines": lines})

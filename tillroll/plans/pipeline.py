@@ -61,7 +61,9 @@ class RunFolders:
 def _done_steps(spark: SparkSession, folders: RunFolders) -> dict[str, dict]:
     try:
         rows = spark.read.json(folders.progress).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Nothing recorded yet.
         return {}
     return {r["step"]: r.asDict() for r in rows}
@@ -111,17 +113,21 @@ def _run_step(step: str, staging: Staging, tables: dict[str, DataFrame],
 
 
 def staging_fingerprint(staging: Staging) -> str:
-    """A short digest of the staging content (row count and latest delivery per table).
+    """A short digest of every line in staging, in any order.
 
-    A stopped run resumes only over the same staging; new deliveries start a new run.
+    A stopped run resumes only over the same lines; corrected or new deliveries start a new run.
     """
-    parts = [df.agg(F.count(F.lit(1)).alias("n"), F.max("load_datetime").alias("t"))
-             .select(F.lit(name).alias("table"), "n", F.col("t").cast("string").alias("t"))
-             for name, df in (("date", staging.date), ("supplier", staging.supplier),
-                              ("product", staging.product), ("store", staging.store),
-                              ("sale", staging.sale))]
+    def lines(name: str, df: DataFrame) -> DataFrame:
+        # The hash skips nulls, so their places are hashed too; a sum counts repeated lines.
+        line = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+        return df.agg(F.count(F.lit(1)).alias("n"), F.sum(line.cast("decimal(20,0)")).alias("digest")).select(
+            F.lit(name).alias("table"), "n", F.col("digest").cast("string").alias("digest"))
+
+    parts = [lines(name, df) for name, df in (
+        ("date", staging.date), ("supplier", staging.supplier), ("product", staging.product),
+        ("store", staging.store), ("sale", staging.sale))]
     rows = reduce(DataFrame.unionByName, parts).collect()
-    text = "|".join(f"{r['table']}:{r['n']}:{r['t']}" for r in sorted(rows))
+    text = "|".join(f"{r['table']}:{r['n']}:{r['digest']}" for r in sorted(rows))
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 

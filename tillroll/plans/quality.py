@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.decimals import round_ratio
-from tillroll.functions.parse import ntz_micros
+from tillroll.functions.parse import ntz_micros, time_literal
 from tillroll.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from tillroll.sources.tables import Warehouse
 
@@ -207,7 +207,7 @@ def log_rows(results: DataFrame, log: DataFrame, run_ts: datetime) -> DataFrame:
     return (results
             .select((top + F.col("_order")).cast("long").alias("log_id"),
                     *RESULT_COLUMNS,
-                    F.lit(run_ts).cast(T.TimestampNTZType()).alias("run_datetime")))
+                    time_literal(run_ts).alias("run_datetime")))
 
 
 def run_and_log(spark: SparkSession, wh: Warehouse, log: DataFrame, log_path: str,
@@ -220,7 +220,7 @@ def run_and_log(spark: SparkSession, wh: Warehouse, log: DataFrame, log_path: st
     written = rows.coalesce(1)
     written.write.mode("append").parquet(log_path)
     return (spark.read.parquet(log_path)
-            .where(F.col("run_datetime") == F.lit(run_ts).cast(T.TimestampNTZType())))
+            .where(F.col("run_datetime") == time_literal(run_ts)))
 
 
 def dq_summary(log: DataFrame, window_seconds: int = 10) -> DataFrame:

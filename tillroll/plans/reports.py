@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.decimals import margin_pct, round_mean, round_ratio
-from tillroll.operators.distinct import group_with_distinct
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.ranking import dense_rank_desc
 from tillroll.session import checkpoint_root
@@ -32,6 +31,11 @@ def _sum(col: str, dtype: T.DataType = MONEY) -> Column:
     return F.sum(col).cast(dtype)
 
 
+def _with_transactions(rows: DataFrame, keys: list[str], name: str, aggs: list[Column]) -> DataFrame:
+    """Aggregate per ``keys``, with the number of distinct sales first; one pass over ``rows``."""
+    return rows.groupBy(*keys).agg(F.count_distinct("sale_id").alias(name), *aggs)
+
+
 def star(wh: Warehouse, date_cols: list[str], store_cols: list[str], product_cols: list[str],
          fact_cols: list[str]) -> DataFrame:
     """Fact rows inner-joined to the listed attributes of date, store and product."""
@@ -58,7 +62,7 @@ def sales_monthly(wh: Warehouse) -> DataFrame:
                 ["state", "city", "store_type"], ["category", "subcategory", "brand"],
                 ["channel", "payment_method", "sale_id", "quantity", "revenue_aud", "cost_aud",
                  "gross_profit_aud", "gst_aud", "discount_pct", "net_unit_price"])
-    agg = group_with_distinct(rows, SALES_MONTHLY_KEYS, "sale_id", "transaction_count", [
+    agg = _with_transactions(rows, SALES_MONTHLY_KEYS, "transaction_count", [
         F.sum("quantity").cast("long").alias("units_sold"),
         _sum("revenue_aud").alias("total_revenue_aud"),
         _sum("cost_aud").alias("total_cost_aud"),
@@ -66,7 +70,7 @@ def sales_monthly(wh: Warehouse) -> DataFrame:
         _sum("gst_aud", T.DecimalType(20, 2)).alias("total_gst_aud"),
         F.sum("discount_pct").alias("_disc_sum"), F.count("discount_pct").alias("_disc_n"),
         F.sum("net_unit_price").alias("_price_sum"), F.count("net_unit_price").alias("_price_n"),
-    ], id_source=wh.sale)
+    ])
     return agg.select(
         *SALES_MONTHLY_KEYS, "transaction_count", "units_sold", "total_revenue_aud",
         "total_cost_aud", "total_gross_profit_aud", "total_gst_aud",
@@ -88,11 +92,10 @@ def sales_yoy(wh: Warehouse, materialize: bool = True) -> DataFrame:
     """
     rows = star(wh, ["year", "month", "month_name"], ["state"], ["category"],
                 ["sale_id", "revenue_aud", "gross_profit_aud"])
-    monthly = group_with_distinct(
-        rows, ["year", "month", "month_name", "category", "state"], "sale_id",
-        "current_transactions",
+    monthly = _with_transactions(
+        rows, ["year", "month", "month_name", "category", "state"], "current_transactions",
         [_sum("revenue_aud").alias("current_revenue"),
-         _sum("gross_profit_aud").alias("current_gp")], id_source=wh.sale)
+         _sum("gross_profit_aud").alias("current_gp")])
     # The monthly aggregate is small and read twice (this year, last year): write it
     # once so the fact is not scanned and aggregated a second time.
     if materialize:
@@ -127,7 +130,7 @@ def catalogue_margin_expr(cost: Column, price: Column) -> Column:
 
 
 def _product_sales(wh: Warehouse) -> DataFrame:
-    return group_with_distinct(wh.sale, ["product_key"], "sale_id", "total_transactions", [
+    return _with_transactions(wh.sale, ["product_key"], "total_transactions", [
         F.sum("quantity").cast("long").alias("total_units_sold"),
         _sum("revenue_aud").alias("total_revenue_aud"),
         _sum("gross_profit_aud").alias("total_gross_profit_aud"),
@@ -167,13 +170,12 @@ def store_performance(wh: Warehouse) -> DataFrame:
     fy = wh.sale.select("store_key", "date_key", "sale_id", "quantity", "revenue_aud",
                         "gross_profit_aud").join(
         bounded_broadcast(wh.date.select("date_key", "financial_year")), "date_key", "left")
-    per_store = group_with_distinct(fy, ["store_key", "financial_year"], "sale_id",
-                                    "total_transactions", [
+    per_store = _with_transactions(fy, ["store_key", "financial_year"], "total_transactions", [
         F.sum("quantity").cast("long").alias("total_units_sold"),
         _sum("revenue_aud").alias("total_revenue_aud"),
         _sum("gross_profit_aud").alias("total_gross_profit_aud"),
         F.sum("revenue_aud").alias("_rev_sum"), F.count("revenue_aud").alias("_rev_n"),
-    ], id_source=wh.sale)
+    ])
     stores = wh.store.join(per_store, "store_key", "left")
     area = F.col("floor_area_sqm")
     return stores.select(
@@ -203,11 +205,11 @@ def seasonality(wh: Warehouse) -> DataFrame:
     rows = star(wh, ["year", "month", "month_name", "season", "is_public_holiday", "is_weekend",
                      "is_eofy_month"], [], ["category"],
                 ["channel", "sale_id", "revenue_aud", "quantity"])
-    agg = group_with_distinct(rows, SEASONALITY_KEYS, "sale_id", "transactions", [
+    agg = _with_transactions(rows, SEASONALITY_KEYS, "transactions", [
         _sum("revenue_aud").alias("revenue_aud"),
         F.sum("revenue_aud").alias("_rev_sum"), F.count("revenue_aud").alias("_rev_n"),
         F.sum("quantity").cast("long").alias("units_sold"),
-    ], id_source=wh.sale)
+    ])
     frame = (Window.partitionBy("category", "channel")
              .orderBy("year", "month", "is_public_holiday", "is_weekend", "is_eofy_month")
              .rowsBetween(-2, 0))

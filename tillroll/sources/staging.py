@@ -10,7 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tillroll.functions.parse import time_literal
 
 
 def stage_delivery(delivery: DataFrame, path: str, load_ts: datetime | None = None) -> None:
@@ -20,7 +21,7 @@ def stage_delivery(delivery: DataFrame, path: str, load_ts: datetime | None = No
     """
     if load_ts is not None:
         delivery = delivery.withColumn("load_datetime",
-                                       F.lit(load_ts).cast(T.TimestampNTZType()))
+                                       time_literal(load_ts))
     delivery.write.mode("overwrite").parquet(path)
 
 
@@ -33,5 +34,5 @@ def replay_deliveries(spark: SparkSession, staged: DataFrame, path: str) -> Data
     times = [r[0] for r in staged.select("load_datetime").distinct()
              .orderBy("load_datetime").collect()]
     for ts in times:
-        stage_delivery(staged.where(F.col("load_datetime") == F.lit(ts)), path)
+        stage_delivery(staged.where(F.col("load_datetime") == time_literal(ts)), path)
     return spark.read.parquet(path)

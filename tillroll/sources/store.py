@@ -35,7 +35,9 @@ class WarehouseStore:
         """Latest published manifest version, 0 when nothing is published."""
         try:
             df = self.spark.read.json(self.manifest_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             # No manifest folder yet.
             return 0
         value = df.agg(F.max("version")).first()[0]

@@ -95,10 +95,13 @@ class FactIngest:
                              daily_sums(self.spark.read.parquet(out)))
         merged.write.mode("overwrite").parquet(f"{self.root}/daily/batch={batch_id}")
 
-    def start(self, landing: str, files_per_batch: int = 1) -> StreamingQuery:
-        """Process every delivery file landed so far, then stop (restartable)."""
+    def start(self, landing: str) -> StreamingQuery:
+        """Process every delivery landed so far, then stop (restartable).
+
+        All files form one batch: the load sees each delivery whole, however many files it
+        has, and takes deliveries in order of their load time.
+        """
         stream = (self.spark.readStream.schema(STAGING["fact_sales"])
-                  .option("maxFilesPerTrigger", files_per_batch)
                   .parquet(f"{landing.rstrip('/')}/*/"))
         return (stream.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", f"{self.root}/_checkpoint")

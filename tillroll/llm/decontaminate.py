@@ -85,7 +85,10 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     starts = (matches.join(rarest, ["shingle", "width"]).select("key", "window_id", (F.col("at") - F.col("offset")).alias("start"))
               .where("start >= 0").join(windows.select("window_id", F.size("words").alias("length")), "window_id"))
     tried = written(starts.groupBy("key").agg(F.collect_list(F.struct("start", "length", "window_id")).alias("starts")), "starts")
-    again = cut.join(bounded_broadcast(tried), "key").where("size(w) > 0")
+    # Only keys are broadcast; the lists of starts have no bound.
+    again = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
+        bounded_broadcast(tried.select("key")), "key", "left_semi").join(tried, "key").select(
+        "key", "starts", words(F.col("text")).alias("w"))
     # Length bound: the window must end inside the document.  Then compare word by word.
     fits = again.select("key", F.explode(F.expr("""transform(
         filter(starts, s -> s.start + s.length <= size(w)), s -> named_struct(

@@ -21,6 +21,8 @@ from tillroll.llm.hashing import NOT_ALPHANUMERIC, mix, word_blocks
 
 TRAINING_TEXTS = 1200   # labelled texts of each class that a model is fitted on, at most
 WINDOW, STRIDE = 32, 24
+LEFT_OUT = 0.3          # inputs hidden at random while training, so that none is relied on alone
+TOXIC_SHARE = 0.3       # toxic windows per clean one in training, at least
 WORDS, HEADS, TAILS = 1 << 14, 1 << 13, 1 << 12
 HEAD_BYTES, TAIL_BYTES = 4, 3
 VECTOR, HIDDEN = 8, 8
@@ -171,12 +173,13 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 5, rate: floa
     draw = lambda: random.random(len(owner)) * np.bincount(owner)[owner] < some_windows
     chosen = np.flatnonzero(draw())
     for turn in range(rounds):
-        order = random.permutation(chosen)
+        bad = chosen[toxic[chosen]]
+        missing = max(0, int(TOXIC_SHARE * (len(chosen) - len(bad))) - len(bad)) if len(bad) else 0
+        order = random.permutation(np.concatenate([chosen, random.choice(bad, missing)]))
         for at in range(0, len(order), 128):
             some = order[at:at + 128]
             batch = inputs[places[some]]
-            # Half of the inputs are left out, so that none is relied on alone.
-            batch = np.where(random.random(batch.shape) < 0.5, _BLANK, batch)
+            batch = np.where(random.random(batch.shape) < LEFT_OUT, _BLANK, batch)
             slope, _ = slopes(net, batch, labels[owner[some]])
             touched, where = np.unique(batch.transpose(1, 0, 2).ravel(), return_inverse=True)
             rows = np.stack([np.bincount(where, column, len(touched)) for column in slope.pop("vectors").T], axis=1)

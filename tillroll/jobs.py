@@ -8,13 +8,17 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import constraints
-from tillroll.plans import admin, calendar, cleansing, kpis, loads, pipeline, quality, reports
+from tillroll.plans import admin, calendar, cleansing, kpis, loads, pipeline, prices, quality, reports, returns
+from tillroll.plans.dictionary import data_dictionary as describe_columns
+from tillroll.plans.forecast import demand_forecast as forecast_units
+from tillroll.plans.guarded import guarded_sales_load as load_guarded
+from tillroll.plans.refresh import refresh_monthly_report
 from tillroll.session import new_workspace
 from tillroll.sources import staging
 from tillroll.sources.store import adopt_folder
@@ -429,3 +433,68 @@ def price_change_audit(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per sale delivery: lines dated more than 30 days before it arrived."""
     return cleansing.late_arrivals(read_table(spark, folder, "stage_sale"))
+
+
+# Prices, returns and planning ---------------------------------------------------
+
+def sales_for_period(spark: SparkSession, folder: str, first: date = date(2023, 11, 15),
+                     last: date = date(2024, 2, 14)) -> DataFrame:
+    """The monthly sales report for a range of days, from a fact stored by month."""
+    wh = read_warehouse(spark, folder)
+    return reports.sales_for_period(wh.with_tables(sale=fact_layout(spark, folder)), first, last)
+
+
+def load_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The price history after the staged product deliveries, written beside the new products."""
+    product = read_table(spark, folder, "wh_product")
+    path = new_workspace(spark, "price-history")
+    result = loads.load_dim_product(read_table(spark, folder, "stage_product"), product,
+                                    _staged_run_ts(read_staging(spark, folder)))
+    result.table.write.parquet(f"{path}/products")
+    products = spark.read.parquet(f"{path}/products")
+    prices.price_history(result.extra["accepted"], products, read_table(spark, folder, "wh_price")).write.parquet(
+        f"{path}/prices")
+    return prices.with_product_ids(spark.read.parquet(f"{path}/prices"), products)
+
+
+def margin_at_time_of_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly margin per category at the product costs in force on the day of sale."""
+    wh = read_warehouse(spark, folder)
+    return prices.margin_at_time_of_sale(wh.sale, wh.date, wh.product, read_table(spark, folder, "wh_price"))
+
+
+def returns_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned sales and sales with negative revenue; rejected return lines are written apart."""
+    path = new_workspace(spark, "returns")
+    lines = returns.classified_returns(read_table(spark, folder, "stage_return"))
+    lines.where("reject_reason is not null").drop("refund").write.parquet(f"{path}/rejects")
+    return returns.reconcile_returns(lines, read_table(spark, folder, "wh_sale"))
+
+
+def guarded_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged sale deliveries, each appended whole or refused whole."""
+    staging = read_staging(spark, folder)
+    store = adopt_folder(spark, folder, new_workspace(spark, "guarded"))
+    return load_guarded(spark, staging.sale, store, _staged_run_ts(staging))
+
+
+def monthly_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly report, load the staged deliveries, and rewrite the months that changed."""
+    root = new_workspace(spark, "report-refresh")
+    store = adopt_folder(spark, folder, root)
+    refresh_monthly_report(spark, store.warehouse(), f"{root}/sales_monthly")
+    staging = read_staging(spark, folder)
+    pipeline.full_warehouse_load(spark, staging, store, _staged_run_ts(staging))
+    return refresh_monthly_report(spark, store.warehouse(), f"{root}/sales_monthly")
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per subcategory for the next three months, and for the last three as a test."""
+    wh = read_warehouse(spark, folder)
+    return forecast_units(wh.sale, wh.date, wh.product)
+
+
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Meaning, type, null and distinct values, and range of every warehouse column."""
+    names = ["wh_date", "wh_supplier", "wh_product", "wh_store", "wh_sale", "check_log"]
+    return describe_columns({n: read_table(spark, folder, n) for n in names})

@@ -137,7 +137,7 @@ def upsert_dimension(spec: DimensionSpec, staged: DataFrame, current: DataFrame,
         per_key.select(NKEY, "_first", "_skey"), NKEY).where(
         F.col("_skey").isNotNull() | (F.col(DELIVERY) > F.col("_first"))).select(
         NKEY, DELIVERY)
-    return LoadResult(spec.step, table, rejects, inserted, updated)
+    return LoadResult(spec.step, table, rejects, inserted, updated, {"accepted": accepted})
 
 
 def supplier_spec() -> DimensionSpec:
@@ -287,19 +287,12 @@ def loaded_sale_ids(fact: DataFrame, candidates: DataFrame) -> DataFrame:
     return fact_ids.join(bounded_broadcast(ids), "_nsid", "left_semi").distinct()
 
 
-def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
-                        products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every distinct staged sale line with its resolved keys, parsed values and outcome.
+def resolve_sale_lines(staged: DataFrame, dates: DataFrame, products: DataFrame,
+                       stores: DataFrame) -> DataFrame:
+    """Every distinct staged sale line with its resolved keys and parsed values.
 
-    ``reason`` is null for lines that load and otherwise the first reason that
-    applies, in the order of ``FACT_REASONS``.
-
-    The distinct, parsed and resolved lines are checkpointed once and every later
-    step reads them.  Lines without a sale id never take part in the id joins, so
-    a mass of missing ids cannot pile onto one reducer.  The per-id steps are
-    aggregates joined back (map-side combined, AQE splits a hot id), not windows.
+    ``_pre_ok`` marks lines with a sale id, date, product and store that resolve.
     """
-    checkpoint_root(staged.sparkSession)
     staged_cols = STAGE_COLUMNS["fact_sales"]
     lines = distinct_lines(staged, staged_cols + [DELIVERY])
     lines = lines.select(
@@ -311,16 +304,31 @@ def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
     product_keys = products.select(natural_key("product_id").alias("_npid"), "product_key")
     store_keys = stores.select(natural_key("store_id").alias("_nstid"), "store_key")
     missing_id = F.col("sale_id").isNull() | (F.col("sale_id") == "")
-    money_ok = reduce(lambda a, b: a & b, [F.col(f"_m_{c}").isNotNull() for c in FACT_MONEY])
-    lines = (lines.join(bounded_broadcast(date_keys), "date_key", "left")
+    return (lines.join(bounded_broadcast(date_keys), "date_key", "left")
              .join(bounded_broadcast(product_keys), "_npid", "left")
              .join(bounded_broadcast(store_keys), "_nstid", "left")
              .withColumn("_missing", missing_id)
              .withColumn("_pre_ok", ~missing_id & F.col("date_key").isNotNull()
                          & F.col("_date_ok").isNotNull() & F.col("product_key").isNotNull()
-                         & F.col("store_key").isNotNull())
-             .withColumn("_money_ok", money_ok)
-             .checkpoint(eager=True))
+                         & F.col("store_key").isNotNull()))
+
+
+def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
+                        products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every distinct staged sale line with its resolved keys, parsed values and outcome.
+
+    ``reason`` is null for lines that load and otherwise the first reason that
+    applies, in the order of ``FACT_REASONS``.
+
+    The distinct, parsed and resolved lines are checkpointed once and every later
+    step reads them.  Lines without a sale id never take part in the id joins, so
+    a mass of missing ids cannot pile onto one reducer.  The per-id steps are
+    aggregates joined back (map-side combined, AQE splits a hot id), not windows.
+    """
+    checkpoint_root(staged.sparkSession)
+    money_ok = reduce(lambda a, b: a & b, [F.col(f"_m_{c}").isNotNull() for c in FACT_MONEY])
+    lines = (resolve_sale_lines(staged, dates, products, stores)
+             .withColumn("_money_ok", money_ok).checkpoint(eager=True))
 
     keyed = lines.where(~F.col("_missing"))
     in_fact = loaded_sale_ids(wh_fact, keyed.where("_pre_ok")).withColumn("_in_fact", F.lit(True))

@@ -14,6 +14,8 @@ left-join the small aggregate to the dimension.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,17 @@ def sales_monthly(wh: Warehouse) -> DataFrame:
     )
 
 
+def sales_for_period(wh: Warehouse, first: date, last: date) -> DataFrame:
+    """``sales_monthly`` over the sales of the days ``first`` to ``last``, both included.
+
+    ``wh.sale`` is laid out by ``year_month``.  Only the folders of months with a day in the
+    period are read; the calendar decides which those are, a few values at most per year.
+    """
+    days = wh.date.where(F.col("full_date").between(F.lit(first), F.lit(last)))
+    months = [r[0] for r in days.select(F.floor(F.col("date_key") / 100).cast("int")).distinct().collect()]
+    return sales_monthly(wh.with_tables(date=days, sale=wh.sale.where(F.col("year_month").isin(months))))
+
+
 def sales_yoy(wh: Warehouse, materialize: bool = True) -> DataFrame:
     """Monthly revenue by category and state against the same month one year earlier.
 

@@ -1,7 +1,7 @@
 """Streaming fact ingest and a daily store revenue table kept current per micro-batch.
 
 Sale deliveries land as Parquet files in a landing folder.  A file stream reads
-them oldest first, one delivery file per micro-batch, and ``foreachBatch``
+all that have landed as one micro-batch, so deliveries stay whole, and ``foreachBatch``
 applies the fact load's rules (:func:`tillroll.plans.loads.load_fact_sales`) to
 each batch against the fact as it stands after the earlier batches.
 

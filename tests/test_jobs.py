@@ -18,6 +18,7 @@ from tillroll.plans import admin, cleansing, loads, pipeline, quality
 from tillroll.schemas import STAGE_COLUMNS
 from tillroll.sources import csv
 from tillroll.sources.store import adopt_folder
+from tillroll.sources.staging import read_staged, replay_deliveries, stage_delivery
 from tillroll.sources.tables import read_staging, read_table, read_warehouse, table_path
 from tillroll.streaming.ingest import INGEST_COLUMNS, FactIngest
 
@@ -176,7 +177,21 @@ def test_csv_by_header_validates_first(spark, tmp_path):
     for path in (bad, str(tmp_path / "missing.csv")):
         with pytest.raises(csv.StagingError):
             csv.stage_file(spark, csv.csv_by_header, path, cols, RUN, target)
-    assert [r.store_id for r in spark.read.parquet(target).collect()] == ["STR1"]
+    assert [r.store_id for r in read_staged(spark, target).collect()] == ["STR1"]
+
+
+def test_a_failed_delivery_leaves_the_staging_table(spark, tmp_path):
+    target = str(tmp_path / "staging")
+    stage_delivery(spark.sql("select 'first' as line"), target, RUN)
+    with pytest.raises(Exception, match="made up"):
+        stage_delivery(spark.sql("select if(id < 5, 'second', raise_error('made up')) as line from range(9)"), target, RUN)
+    assert [r.line for r in read_staged(spark, target).collect()] == ["first"]
+    assert [r.line for r in stage_delivery(spark.sql("select 'third' as line"), target, RUN).collect()] == ["third"]
+
+
+def test_no_deliveries_leave_no_staged_rows(spark):
+    staged = spark.createDataFrame([], "line string, load_datetime timestamp_ntz")
+    assert replay_deliveries(staged, "unused").isEmpty()
 
 
 def test_csv_positional(spark, tmp_path):

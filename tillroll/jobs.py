@@ -356,7 +356,7 @@ def staging_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Replay sale deliveries into a staging table, each replacing the previous one."""
     staged = read_table(spark, folder, "stage_sale")
     path = f"{new_workspace(spark, 'staging-reload')}/fact_sales"
-    return staging.replay_deliveries(spark, staged, path)
+    return staging.replay_deliveries(staged, path)
 
 
 # Data-quality runs and fault injection -------------------------------------------

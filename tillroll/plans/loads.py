@@ -88,13 +88,13 @@ def upsert_dimension(spec: DimensionSpec, staged: DataFrame, current: DataFrame,
         reason = reason.otherwise(spec.reject_reason)
     lines = lines.withColumn("_reason", reason)
     # Among acceptable lines, a key with two different lines in one delivery is ambiguous.
-    per_delivery = (lines.where(F.col("_reason").isNull()).groupBy(NKEY, DELIVERY)
-                    .agg(F.count(F.lit(1)).alias("_variants")))
-    lines = (lines.join(per_delivery, [NKEY, DELIVERY], "left")
-             .withColumn("_reason", F.coalesce(
-                 F.col("_reason"),
-                 F.when(F.col("_variants") > 1, F.lit("duplicate_in_delivery"))))
-             .drop("_variants"))
+    # Other lines stay out of the join, so a mass of missing keys cannot pile onto one task.
+    acceptable = lines.where(F.col("_reason").isNull())
+    per_delivery = acceptable.groupBy(NKEY, DELIVERY).agg(F.count(F.lit(1)).alias("_variants"))
+    checked = (acceptable.join(per_delivery, [NKEY, DELIVERY])
+               .withColumn("_reason", F.when(F.col("_variants") > 1, F.lit("duplicate_in_delivery")))
+               .drop("_variants"))
+    lines = checked.unionByName(lines.where(F.col("_reason").isNotNull()))
     checkpoint_root(staged.sparkSession)
     lines = lines.checkpoint(eager=True)
     rejects = lines.where(F.col("_reason").isNotNull()).select(

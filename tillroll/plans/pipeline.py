@@ -50,9 +50,6 @@ class RunFolders:
     def rejects(self, step: str) -> str:
         return f"{self.root}/rejects/{step}"
 
-    def lines(self) -> str:
-        return f"{self.root}/fact_lines"
-
     @property
     def progress(self) -> str:
         return f"{self.root}/_progress"
@@ -163,8 +160,6 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
             # Checked on the run's own copy: nothing is published until every step passes.
             _validate(step, spark.read.parquet(out))
             result.rejects.write.mode("overwrite").parquet(folders.rejects(step))
-            if step == "fact_sales":
-                result.extra["lines"].write.mode("overwrite").parquet(folders.lines())
             written = spark.read.parquet(out)
             before = tables[step].count()
             rejected = spark.read.parquet(folders.rejects(step))

@@ -10,16 +10,16 @@ they live on the same shared storage as the data.  One writer at a time.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.schemas import CHECK_LOG, nullable
 from tillroll.sources.tables import WAREHOUSE_TABLES, Warehouse, table_path
 
-TABLES = ["dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales", "check_log"]
+MANIFEST_SCHEMA = "table string, position int, path string"
 
 
 @dataclass
@@ -32,24 +32,25 @@ class WarehouseStore:
         return f"{self.root}/_manifest"
 
     def version(self) -> int:
-        """Latest published manifest version, 0 when nothing is published."""
+        """Latest published manifest version, 0 when nothing is published.
+
+        Versions are listed by file name; no manifest is read.
+        """
         try:
-            df = self.spark.read.json(self.manifest_dir)
+            files = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_dir).inputFiles()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             # No manifest folder yet.
             return 0
-        value = df.agg(F.max("version")).first()[0]
-        return int(value or 0)
+        return max((int(n) for f in files for n in re.findall(r"/version=(\d+)/", f)), default=0)
 
     def paths(self, version: int | None = None) -> dict[str, list[str]]:
         """Table name -> Parquet paths of a manifest version (the latest by default)."""
         version = self.version() if version is None else version
-        rows = (self.spark.read.json(self.manifest_dir).where(F.col("version") == version)
-                .orderBy("table", "position").collect())
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_dir}/version={version}").collect()
         out: dict[str, list[str]] = {}
-        for row in rows:
+        for row in sorted(rows, key=lambda r: (r["table"], r["position"])):
             out.setdefault(row["table"], []).append(row["path"])
         return out
 
@@ -57,7 +58,7 @@ class WarehouseStore:
         """Write the next manifest version; returns it."""
         version = self.version() + 1
         rows = [(t, i, p) for t, paths in tables.items() for i, p in enumerate(paths)]
-        (self.spark.createDataFrame(rows, "table string, position int, path string")
+        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
          .coalesce(1).write.mode("overwrite")
          .json(f"{self.manifest_dir}/version={version}"))
         return version

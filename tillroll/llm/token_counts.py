@@ -205,13 +205,16 @@ PERSONAL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+?\d(?:[ ().-]{0,2}
 def redactions(text: Column, pattern: str = PERSONAL, replacement: str = "[redacted]") -> Column:
     """Edits that replace every match of ``pattern``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.split(text, pattern)
-    # The n-th match starts after n pieces between matches and the matches before it.
+    # Each match with the piece before it; the piece behind the last match has none.  Both
+    # lists are arguments here: inside the function below they would be built for every match.
+    pairs = F.zip_with(F.split(text, pattern), found, lambda piece, match: F.struct(
+        F.length(piece).alias("skipped"), F.length(match).alias("length")))
     placed = F.aggregate(
-        F.sequence(F.lit(1), F.size(found)), F.struct(F.lit(0).alias("at"), F.array().cast(EDIT_TYPE).alias("edits")),
-        lambda state, n: _next_edit(state, F.length(F.get(pieces, n - 1)), F.length(F.get(found, n - 1)), replacement),
+        F.filter(pairs, lambda pair: pair["length"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), F.array().cast(EDIT_TYPE).alias("edits")),
+        lambda state, pair: _next_edit(state, pair["skipped"], pair["length"], replacement),
         lambda state: state["edits"])
-    return F.when(F.size(found) > 0, placed)
+    return F.when(text.rlike(pattern), placed)
 
 
 def _next_edit(state: Column, skipped: Column, length: Column, replacement: str) -> Column:

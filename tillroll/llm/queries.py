@@ -11,9 +11,12 @@ from tillroll.llm import quality, toxicity
 from tillroll.llm.decontaminate import find_passages
 from tillroll.llm.jaccard_join import near_duplicates
 from tillroll.llm.labelled import held_out, training_texts
+from tillroll.llm.lookup_clusters import cluster_vectors
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.neighbours import nearest_neighbours
+from tillroll.llm.personal_data import find_personal_data, train_field
 from tillroll.llm.sharding import assign_shards
+from tillroll.llm.source_audit import audit_sources
 from tillroll.llm.token_counts import apply_edits, count_tokens, redactions
 from tillroll.llm.warc import archive_pages
 from tillroll.sources.tables import read_table
@@ -83,3 +86,19 @@ def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
     counted = count_tokens(read_table(spark, folder, "documents"), ranks)
     counted = counted.withColumn("edits", redactions(F.col("text")))
     return apply_edits(counted, ranks).select("doc_id", "n_tokens", "n_encoded")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: what the patterns match, and spans found by context."""
+    docs = read_table(spark, folder, "documents")
+    return find_personal_data(docs, train_field(docs))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source is from others of its language, and by which terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after three rounds of k-means on whole numbers."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))

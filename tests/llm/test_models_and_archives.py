@@ -13,7 +13,7 @@ import pytest
 from tillroll.llm import quality, toxicity, warc
 from tillroll.llm.hashing import CHUNK_BYTES, WHITE_SPACE, words_of_texts
 from tillroll.llm.labelled import held_out, training_texts
-from tillroll.llm.neighbours import nearest_neighbours
+from tillroll.llm.neighbours import _shelves, nearest_neighbours
 from tillroll.llm.token_counts import Counter, SegmentTree, apply_edits, count_tokens, redactions
 
 
@@ -171,3 +171,16 @@ def test_redacted_documents_are_counted_again(spark, ranks):
         assert "example" not in (r.text or "") and r.n_tokens == sum(counter.blocks(r.text or "")[1])
     last = next(r for r in edited if r.doc_id == 5)
     assert last.text.endswith("[redacted]") and 0 < last.n_encoded < 200
+
+
+def test_equal_scores_come_by_smaller_id(spark):
+    """Different vectors may score the same; the smallest ids must win, also across shelves."""
+    draw = np.random.default_rng(3)
+    rows = [(0, [1.0, 0.0, 0.0], "x")] + [(i, [0.5, *map(float, draw.normal(size=2))], "x") for i in range(1, 400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, leaf string")
+    found = nearest_neighbours(vectors, "vec_id = 0", recall=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 0.5) for i in range(1, 21)]
+
+
+def test_shelves_hold_neighbouring_leaves_or_parts_of_one():
+    assert _shelves({3: 100, 5: 3000, 6: 2000, 9: 10_000, 10: 5}) == {3: (0, 1), 5: (0, 1), 6: (1, 1), 9: (2, 3), 10: (5, 1)}

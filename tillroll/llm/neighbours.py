@@ -9,6 +9,7 @@ until the wanted recall is reached.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from tillroll.session import new_workspace
 
 SAMPLE_VECTORS = 65_536     # vectors that the tree is fitted on, at most
+SAMPLE_NUMBERS = 1 << 23    # and components of all of them together
 LEAF_VECTORS = 200          # aimed at per leaf, as far as the sample allows
 LEAST_SAMPLE_PER_LEAF = 16
 CALIBRATION_QUERIES = 256   # queries searched exactly to set the number of visits
 BRANCHES = 8
-# Vectors or queries that one search task takes from a leaf; fuller leaves are cut up.
-CELL_ROWS = 4096
+# Vectors on a shelf, which holds neighbouring leaves or a part of a fuller one; and queries
+# that are compared with a shelf at once.
+SHELF_ROWS = 4096
 
 
 @dataclass
@@ -107,29 +110,56 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
-def _best(scores: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
-    """Positions of the highest scores, equal ones by smaller number."""
-    if len(scores) > 4 * count:
-        least = np.partition(scores, len(scores) - count)[len(scores) - count]
-        some = np.flatnonzero(scores >= least - 1e-9 * abs(least))
-    else:
-        some = np.arange(len(scores))
-    return some[np.lexsort((numbers[some], -scores[some]))][:count]
+def _best(rough: np.ndarray, query: np.ndarray, held: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and exact scores of the best vectors, equal ones by smaller id.
+
+    ``rough`` has scores that may be off by rounding, and minus infinity for what is not compared.
+    """
+    some = np.flatnonzero(rough > -np.inf)
+    if len(some) > count:
+        least = np.partition(rough[some], len(some) - count)[len(some) - count]
+        slack = 1e-12 * np.abs(query).sum() * np.abs(held).max()
+        some = some[rough[some] >= least - slack]
+    scores = (held[some] * query).sum(axis=1)
+    order = np.lexsort((ids[some], -scores))[:count]
+    return some[order], scores[order]
 
 
 def _search(queries: pd.DataFrame, vectors: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The best ``count`` vectors for each query, with exact inner products."""
-    names = ["query", "code", "score"]
-    if queries.empty or vectors.empty:
-        return pd.DataFrame({n: [] for n in names}).astype({"query": "int64", "code": "int64", "score": "float64"})
-    wanted, held, codes = _matrix(queries["vector"]), _matrix(vectors["vector"]), vectors["code"].to_numpy()
-    parts = []
-    for at in range(0, len(wanted), 256):
-        for i, row in enumerate(wanted[at:at + 256] @ held.T, at):
-            best = _best(row, codes, count)
-            parts.append(pd.DataFrame({"query": queries["query"].iloc[i], "code": codes[best],
-                                       "score": (held[best] * wanted[i]).sum(axis=1)}))
-    return pd.concat(parts)[names]
+    """The best ``count`` vectors for each query in the leaves that it visits, or in all."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(queries) and len(vectors):
+        wanted, held, ids = _matrix(queries["vector"]), _matrix(vectors["vector"]), vectors["id"].to_numpy()
+        in_leaf = vectors.groupby("leaf").indices
+        for at in range(0, len(wanted), 256):
+            some = wanted[at:at + 256]
+            if "leaves" in queries:
+                rough = np.full((len(some), len(held)), -np.inf)
+                visits = queries["leaves"].iloc[at:at + 256].explode().reset_index(drop=True)
+                rows = np.repeat(np.arange(len(some)), queries["leaves"].iloc[at:at + 256].str.len())
+                for leaf, places in visits.groupby(visits).indices.items():
+                    if leaf in in_leaf:
+                        rough[np.ix_(rows[places], in_leaf[leaf])] = some[rows[places]] @ held[in_leaf[leaf]].T
+            else:
+                rough = some @ held.T
+            for i, row in enumerate(rough):
+                best, scores = _best(row, some[i], held, ids, count)
+                found.append((np.full(len(best), at + i), best, scores))
+    rows, best, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+    return pd.DataFrame({"query": queries["query"].to_numpy()[rows], "code": vectors["code"].to_numpy()[best],
+                         "id": vectors["id"].to_numpy()[best], "score": scores}).astype({"query": "int64", "code": "int64", "id": "int64"})
+
+
+def _shelves(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The first shelf of each leaf and the number of shelves that it takes."""
+    places, shelf, room = {}, -1, 0
+    for leaf, size in sorted(sizes.items()):
+        count = -(-size // SHELF_ROWS)
+        if count > 1 or size > room:
+            shelf, room = shelf + 1, SHELF_ROWS
+        places[leaf] = (shelf, count)
+        shelf, room = (shelf + count - 1, 0) if count > 1 else (shelf, room - size)
+    return places
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, count: int = 20, recall: float = 0.97,
@@ -162,10 +192,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, count: int = 20, recal
     distinct = written(usable.select("id", "vector").withColumn("place", place).where(f"place <= {count + 1}")
                        .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                        .withColumn("code", F.xxhash64("vector", "ids")), "distinct")
-    total = distinct.count()
-    share = min(1.0, SAMPLE_VECTORS / total)
+    wanted = max(1, min(SAMPLE_VECTORS, SAMPLE_NUMBERS // length[0]))
+    share = min(1.0, wanted / distinct.count())
     picked = F.pmod(F.xxhash64("code"), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = distinct.where(picked).select("vector").limit(2 * SAMPLE_VECTORS).toPandas()["vector"]
+    sample = distinct.where(picked).select("vector").limit(2 * wanted).toPandas()["vector"]
     tree = fit_tree(_matrix(sample), max(LEAST_SAMPLE_PER_LEAF, int(LEAF_VECTORS * share))) if len(sample) else Tree(
         np.zeros((1, length[0] + 1)), [(0, 0)], 0.0)
 
@@ -183,26 +213,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, count: int = 20, recal
     queries = asked.groupBy("code").agg(F.any_value("vector").alias("vector"), F.count(F.lit(1)).alias("held"))
     visits = _calibrate(filed, queries, tree, sizes, count, recall)
 
+    shelves = _shelves(sizes)
+
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                leaves = list(tree.visits(_matrix(batch["vector"]), sizes, visits, count + 1))
-                yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})[["query", "vector", "leaf"]]
-
+            for at in range(0, len(batch), 256):
+                some = batch.iloc[at:at + 256]
+                rows = []
+                for query, leaves in zip(some["query"], tree.visits(_matrix(some["vector"]), sizes, visits, count + 1), strict=True):
+                    on_shelf = defaultdict(list)
+                    for leaf in leaves:
+                        first, shelf_count = shelves[leaf]
+                        for shelf in range(first, first + shelf_count):
+                            on_shelf[shelf].append(leaf)
+                    rows += [(query, shelf, held) for shelf, held in on_shelf.items()]
+                yield pd.DataFrame(rows, columns=["query", "shelf", "leaves"])
+
+    # Ids and leaves only; vectors of queries join where they are compared.
     probes = written(queries.select(F.col("code").alias("query"), "vector").mapInPandas(
-        probe, f"query long, vector {kind}, leaf long"), "probes")
-    cuts = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("blocks")).join(
-        probes.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("chunks")), "leaf")
-    cuts = F.broadcast(cuts)  # one row per leaf
-    block, chunk = F.expr("pmod(xxhash64(code), blocks)"), F.expr("pmod(xxhash64(query), chunks)")
-    held = filed.join(cuts, "leaf").select("leaf", block.alias("block"), F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), "code", "vector")
-    tried = probes.join(cuts, "leaf").select("leaf", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), chunk.alias("chunk"), "query", "vector")
-    cell = ["leaf", "block", "chunk"]
-    found = tried.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInPandas(
-        lambda q, v: _search(q, v, count + 1), "query long, code long, score double")
-    # Equal scores of different vectors are settled by id below, so they all stay here.
-    level = F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))
-    top = found.withColumn("level", level).where(f"level <= {count + 1}").drop("level")
+        probe, "query long, shelf long, leaves array<long>"), "probes")
+    chunks = F.broadcast(probes.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / SHELF_ROWS).alias("chunks")))
+    places = F.broadcast(spark.createDataFrame([(leaf, *place) for leaf, place in shelves.items()], "leaf long, first long, parts long"))
+    held = (filed.join(places, "leaf").withColumn("shelf", F.expr("first + pmod(xxhash64(code), parts)")).join(chunks, "shelf")
+            .select("shelf", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), "leaf", "code", F.col("ids")[0].alias("id"), "vector"))
+    tried = (probes.join(chunks, "shelf").join(queries.select(F.col("code").alias("query"), "vector"), "query")
+             .select("shelf", F.expr("pmod(xxhash64(query), chunks)").alias("chunk"), "query", "leaves", "vector"))
+    found = tried.groupBy("shelf", "chunk").cogroup(held.groupBy("shelf", "chunk")).applyInPandas(
+        lambda q, v: _search(q, v, count + 1), "query long, code long, id long, score double")
+    # The smallest id stands for equal vectors: one that falls behind here has none in the result.
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id", "code"))
+    top = found.withColumn("place", place).where(f"place <= {count + 1}").drop("place", "id")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     listed = (top.join(filed.select("code", "ids"), "code").select("query", F.explode("ids").alias("id"), "score")
               .withColumn("place", F.row_number().over(order)).where(f"place <= {count + 1}"))
@@ -226,8 +266,8 @@ def _calibrate(filed: DataFrame, queries: DataFrame, tree: Tree, sizes: dict[int
                 best = _search(some, batch, count + 1)
                 yield best.assign(leaf=leaves.loc[best["code"]].to_numpy())
 
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "code")
-    true = (filed.select("code", "vector", "leaf").mapInPandas(exact, "query long, code long, score double, leaf long")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    true = (filed.select("code", F.col("ids")[0].alias("id"), "vector", "leaf").mapInPandas(exact, "query long, code long, id long, score double, leaf long")
             .withColumn("place", F.row_number().over(order)).where(f"place <= {count + 1}").toPandas())
     wanted = true.groupby("query")["leaf"].apply(list).to_dict()
     needed = []

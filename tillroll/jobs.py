@@ -296,9 +296,17 @@ def collated_key_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse rows breaking the declared not-null, key, reference and length rules."""
+    """Write the warehouse to a new place, or the rules whose violation had the write refused.
+
+    One row per broken not-null, key, reference or length rule; nothing is written then.
+    """
     names = ["wh_sale", "wh_product", "wh_store", "wh_supplier", "wh_date"]
-    return constraints.rule_violations({n: read_table(spark, folder, n) for n in names})
+    target = new_workspace(spark, "checked-copy")
+    try:
+        constraints.write_checked({n: read_table(spark, folder, n) for n in names}, {n: f"{target}/{n}" for n in names})
+    except constraints.ConstraintViolation as refused:
+        return spark.createDataFrame(refused.broken, constraints.VIOLATIONS)
+    return spark.createDataFrame([], constraints.VIOLATIONS)
 
 
 # Housekeeping ----------------------------------------------------------------

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 
 class ConstraintViolation(RuntimeError):
-    """A write was refused because a table rule is broken."""
+    """A write was refused because a table rule is broken.
+
+    ``broken`` has (table, rule, column, rows that break it) for each such rule.
+    """
+
+    def __init__(self, message: str, broken: list[tuple[str, str, str, int]] | None = None):
+        super().__init__(message)
+        self.broken = broken or []
 
 
 def require_unique(df: DataFrame, cols: list[Column | str], table: str) -> None:
@@ -78,12 +85,21 @@ def rule_violations(tables: dict[str, DataFrame]) -> DataFrame:
         "table_name", "rule", "column_name", F.col("violations").cast("long"))
 
 
-def enforce(tables: dict[str, DataFrame]) -> None:
-    """Refuse a write when any declared rule is broken."""
-    broken = rule_violations(tables).limit(1).collect()
+VIOLATIONS = "table_name string, rule string, column_name string, violations bigint"
+
+
+def enforce(tables: dict[str, DataFrame], before: dict[str, DataFrame] | None = None,
+            waived: frozenset[tuple[str, str, str]] = frozenset()) -> None:
+    """Refuse a write when it breaks a declared rule.
+
+    ``before`` has the tables as they are now.  A rule then counts as broken only if more rows
+    break it than before, so old faults do not stop a load.  ``waived`` rules are not checked.
+    """
+    known = {tuple(r)[:3]: r.violations for r in rule_violations(before).collect()} if before else {}
+    broken = [tuple(r) for r in rule_violations(tables).collect()
+              if r.violations > known.get(tuple(r)[:3], 0) and tuple(r)[:3] not in waived]
     if broken:
-        r = broken[0]
-        raise ConstraintViolation(f"{r.table_name}.{r.column_name} breaks {r.rule}")
+        raise ConstraintViolation("; ".join(f"{table}.{column} breaks {rule} in {rows} rows" for table, rule, column, rows in sorted(broken)), broken)
 
 
 def write_checked(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:

@@ -33,6 +33,7 @@ from tillroll.operators.keys import max_key, number_rows
 from tillroll.plans.reports import catalogue_margin_expr
 from tillroll.schemas import FACT_MONEY, STAGE_COLUMNS
 from tillroll.session import checkpoint_root
+from tillroll.sources.loaded_ids import LoadedIds
 
 NKEY = "_nkey"
 DELIVERY = "load_datetime"
@@ -314,11 +315,11 @@ def resolve_sale_lines(staged: DataFrame, dates: DataFrame, products: DataFrame,
 
 
 def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
-                        products: DataFrame, stores: DataFrame) -> DataFrame:
+                        products: DataFrame, stores: DataFrame, known: LoadedIds | None = None) -> DataFrame:
     """Every distinct staged sale line with its resolved keys, parsed values and outcome.
 
     ``reason`` is null for lines that load and otherwise the first reason that
-    applies, in the order of ``FACT_REASONS``.
+    applies, in the order of ``FACT_REASONS``.  With ``known`` the fact is not read.
 
     The distinct, parsed and resolved lines are checkpointed once and every later
     step reads them.  Lines without a sale id never take part in the id joins, so
@@ -331,7 +332,8 @@ def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
              .withColumn("_money_ok", money_ok).checkpoint(eager=True))
 
     keyed = lines.where(~F.col("_missing"))
-    in_fact = loaded_sale_ids(wh_fact, keyed.where("_pre_ok")).withColumn("_in_fact", F.lit(True))
+    asked = keyed.where("_pre_ok")
+    in_fact = (known.among(asked) if known else loaded_sale_ids(wh_fact, asked)).withColumn("_in_fact", F.lit(True))
     variants = keyed.groupBy("_nsid", DELIVERY).agg(F.count(F.lit(1)).alias("_variants"))
     keyed = (keyed.join(in_fact, "_nsid", "left")
              .join(variants, ["_nsid", DELIVERY], "left"))
@@ -359,9 +361,14 @@ def classify_sale_lines(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
 
 
 def load_fact_sales(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
-                    products: DataFrame, stores: DataFrame, run_ts: datetime) -> LoadResult:
-    """New sale lines to append, with new sale keys above every existing key."""
-    lines = classify_sale_lines(staged, wh_fact, dates, products, stores).checkpoint(eager=True)
+                    products: DataFrame, stores: DataFrame, run_ts: datetime,
+                    known: LoadedIds | None = None) -> LoadResult:
+    """New sale lines to append, with new sale keys above every existing key.
+
+    A warehouse store passes the table of its loaded ids as ``known``; without it the fact's
+    ids and keys are scanned.
+    """
+    lines = classify_sale_lines(staged, wh_fact, dates, products, stores, known).checkpoint(eager=True)
     staged_cols = STAGE_COLUMNS["fact_sales"]
     rejects = lines.where(F.col("reason").isNotNull()).select(
         *staged_cols, DELIVERY, "reason", "line_count")
@@ -370,7 +377,7 @@ def load_fact_sales(staged: DataFrame, wh_fact: DataFrame, dates: DataFrame,
         F.col("_qty").alias("quantity"),
         *[F.col(f"_m_{c}").alias(c) for c in FACT_MONEY], "payment_method")
     appended = number_rows(appended, [DELIVERY, "_nsid"], "sale_key",
-                           base=max_key(wh_fact, "sale_key"))
+                           base=known.last_key if known else max_key(wh_fact, "sale_key"))
     table = appended.select(*FACT_COLUMNS,
                             time_literal(run_ts).alias("dw_insert_datetime"))
     inserted = table.select("sale_id")

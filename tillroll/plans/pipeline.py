@@ -3,9 +3,10 @@ the fact append, as one restartable run.
 
 Each step reads the tables the earlier steps produced, writes its output to
 the run's own folder, validates what it wrote, then records the step as done.  The
-warehouse itself changes only when every step is done: a new manifest version
-(see :mod:`tillroll.sources.store`) points the dimensions at their new
-snapshots and adds the appended fact batch.  A stopped run is resumed by
+warehouse itself changes only when every step is done and the added rows break no
+declared rule: a new manifest version (see :mod:`tillroll.sources.store`) points the
+dimensions at their new snapshots and adds the appended fact batch.  It also records
+the staging that was applied, so a repeated load returns at once.  A stopped run is resumed by
 running it again from the same published version: finished steps are read
 back, an unfinished step's partial output is overwritten, and nothing is
 appended twice.
@@ -25,13 +26,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.constraints import require_unique
+from tillroll.operators.constraints import enforce, require_unique
+from tillroll.operators.keys import max_key
 from tillroll.plans import loads, quality
 from tillroll.plans.admin import row_counts
 from tillroll.schemas import STAGE_COLUMNS
 from tillroll.sources.csv import csv_by_name, stage_file
-from tillroll.sources.store import WarehouseStore
-from tillroll.sources.tables import STAGE_TABLES, Staging
+from tillroll.sources.loaded_ids import LoadedIds
+from tillroll.sources.store import APPLIED, FACT, WarehouseStore
+from tillroll.sources.tables import STAGE_TABLES, WAREHOUSE_TABLES, Staging
 
 LOG = logging.getLogger(__name__)
 
@@ -40,12 +43,23 @@ SUMMARY_SCHEMA = ("table_name string, rows_before bigint, inserted bigint, updat
                   "rejected bigint, rows_after bigint")
 
 
+# Sales without a channel load, and reports show them under a null channel.
+WAIVED = frozenset({("wh_sale", "not_null", "channel")})
+
+
 @dataclass
 class RunFolders:
-    root: str
+    """Where a run writes: the fact batch among those of the fact, all else in its own folder."""
+
+    store_root: str
+    run: str
+
+    @property
+    def root(self) -> str:
+        return f"{self.store_root}/_runs/{self.run}"
 
     def output(self, step: str) -> str:
-        return f"{self.root}/{step}"
+        return f"{self.store_root}/{FACT}/batch={self.run}" if step == FACT else f"{self.root}/{step}"
 
     def rejects(self, step: str) -> str:
         return f"{self.root}/rejects/{step}"
@@ -96,7 +110,7 @@ def _counts(result: loads.LoadResult, rejected: DataFrame) -> dict[str, int]:
 
 
 def _run_step(step: str, staging: Staging, tables: dict[str, DataFrame],
-              run_ts: datetime) -> loads.LoadResult:
+              run_ts: datetime, known: LoadedIds) -> loads.LoadResult:
     if step == "dim_date":
         return loads.load_dim_date(staging.date, tables["dim_date"])
     if step == "dim_supplier":
@@ -106,7 +120,11 @@ def _run_step(step: str, staging: Staging, tables: dict[str, DataFrame],
     if step == "dim_store":
         return loads.load_dim_store(staging.store, tables["dim_store"], run_ts)
     return loads.load_fact_sales(staging.sale, tables["fact_sales"], tables["dim_date"],
-                                 tables["dim_product"], tables["dim_store"], run_ts)
+                                 tables["dim_product"], tables["dim_store"], run_ts, known)
+
+
+def _by_warehouse_name(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {WAREHOUSE_TABLES[step]: df for step, df in tables.items()}
 
 
 def staging_fingerprint(staging: Staging) -> str:
@@ -130,7 +148,7 @@ def staging_fingerprint(staging: Staging) -> str:
 
 def run_folders(store: WarehouseStore, staging: Staging, base_version: int) -> RunFolders:
     """Folders of the run that applies ``staging`` on top of ``base_version``."""
-    return RunFolders(f"{store.root}/_runs/from-v{base_version}-{staging_fingerprint(staging)}")
+    return RunFolders(store.root, f"from-v{base_version}-{staging_fingerprint(staging)}")
 
 
 def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseStore,
@@ -148,39 +166,52 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
     base_version = store.version()
     paths = store.paths(base_version)
     folders = run_folders(store, staging, base_version)
+    applied = folders.run.rpartition("-")[2]
+    tables = {t: store.fact(paths[t]).drop("year_month") if t == FACT else spark.read.parquet(*paths[t]) for t in STEPS}
+    if paths.get(APPLIED) == [applied]:
+        LOG.info("the warehouse already holds this staging")
+        same = row_counts(tables, column="table_name").collect()
+        return spark.createDataFrame([(r.table_name, r.rows, 0, 0, 0, r.rows) for r in same], SUMMARY_SCHEMA)
     done = _done_steps(spark, folders)
-    tables = {t: spark.read.parquet(*paths[t]) for t in STEPS}
-    new_paths = dict(paths)
-    summary = []
+    known = store.loaded_ids(paths)
+    before, new_paths, summary = dict(tables), dict(paths), []
     for step in STEPS:
         out = folders.output(step)
         if step not in done:
-            result = _run_step(step, staging, tables, run_ts)
-            result.table.write.mode("overwrite").parquet(out)
+            result = _run_step(step, staging, tables, run_ts, known)
+            if step == FACT:
+                store.write_fact(result.table, folders.run)
+                written = store.fact(store.months_of(folders.run))
+            else:
+                result.table.write.mode("overwrite").parquet(out)
+                written = spark.read.parquet(out)
             # Checked on the run's own copy: nothing is published until every step passes.
-            _validate(step, spark.read.parquet(out))
+            _validate(step, written)
             result.rejects.write.mode("overwrite").parquet(folders.rejects(step))
-            written = spark.read.parquet(out)
-            before = tables[step].count()
+            rows_before = tables[step].count()
             rejected = spark.read.parquet(folders.rejects(step))
-            if step == "fact_sales":
+            if step == FACT:
                 rejected = rejected.where(~F.col("reason").isin(*loads.SKIP_REASONS))
             counts = _counts(result, rejected)
-            record = {"step": step, "rows_before": before, **counts,
-                      "rows_after": before + counts["inserted"]}
-            if step != "fact_sales" and written.count() != record["rows_after"]:
+            record = {"step": step, "rows_before": rows_before, **counts,
+                      "rows_after": rows_before + counts["inserted"]}
+            if step != FACT and written.count() != record["rows_after"]:
                 raise RuntimeError(f"{step}: snapshot row count does not add up")
             _mark_done(spark, folders, record)
             done[step] = record
         if after_step is not None:
             after_step(step)
-        if step == "fact_sales":
-            new_paths[step] = list(paths[step]) + [out]
-        else:
+        if step != FACT:
             new_paths[step] = [out]
-        tables[step] = spark.read.parquet(*new_paths[step])
+            tables[step] = spark.read.parquet(out)
         summary.append(done[step])
-    version = store.publish(new_paths)
+    added_paths = store.months_of(folders.run)
+    added = store.fact(added_paths).drop("year_month")
+    # Old rows are not checked again: of the fact only the new batch counts.
+    enforce(_by_warehouse_name(tables | {FACT: added}), _by_warehouse_name(before | {FACT: added.limit(0)}), WAIVED)
+    if added_paths:
+        known = known.with_batch(added.select(loads.natural_key("sale_id").alias("_nsid")), folders.run, max_key(added, "sale_key"))
+    version = store.publish_fact(new_paths, [*paths[FACT], *added_paths], known, applied)
     LOG.info("warehouse load published version %d in %d ms", version,
              int((time.monotonic() - started) * 1000))
     rows = [(r["step"], r["rows_before"], r["inserted"], r["updated"], r["rejected"],
@@ -190,13 +221,14 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
 
 def append_facts(spark: SparkSession, store: WarehouseStore, rows: DataFrame,
                  name: str) -> DataFrame:
-    """Append fact rows as a new batch folder and publish them; returns the batch."""
-    out = f"{store.root}/appended/{name}"
-    rows.write.mode("overwrite").parquet(out)
+    """Append fact rows as a new batch and publish them; returns the batch."""
     paths = store.paths()
-    paths["fact_sales"] = list(paths["fact_sales"]) + [out]
-    store.publish(paths)
-    return spark.read.parquet(out)
+    known = store.loaded_ids(paths)
+    added_paths = store.write_fact(rows, name)
+    added = store.fact(added_paths).drop("year_month")
+    known = known.with_batch(added.select(loads.natural_key("sale_id").alias("_nsid")), name, max_key(added, "sale_key"))
+    store.publish_fact(paths, [*paths[FACT], *added_paths], known)
+    return added
 
 
 def run_and_log_checks(spark: SparkSession, store: WarehouseStore,

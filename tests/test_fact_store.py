@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.constraints import ConstraintViolation
-from tillroll.plans import pipeline
+from tillroll.plans import fact_upkeep, loads, pipeline
 from tillroll.sources.loaded_ids import LoadedIds
 from tillroll.sources.store import adopt_folder
 from tillroll.sources.tables import read_staging
@@ -75,3 +76,43 @@ def test_a_load_that_breaks_a_rule_changes_nothing(spark, small_folder, tmp_path
     corrected = replace(staging, store=staging.store.withColumn("store_name", F.upper("store_name")))
     pipeline.full_warehouse_load(spark, corrected, store, RUN)
     assert store.version() == 3 and store.warehouse().store.where("store_name = upper(store_name)").count() > 40
+
+
+def sales(df: DataFrame) -> Counter:
+    return Counter(map(tuple, df.drop("sale_key", "dw_insert_datetime").collect()))
+
+
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_upkeep_of_the_stored_fact(spark, request, tmp_path, which):
+    """Merge small files, then withdraw a delivery from a fact that still has its batches."""
+    folder = request.getfixturevalue(which)
+    store, staged = adopt_folder(spark, folder, str(tmp_path)), read_staging(spark, folder).sale
+    before = store.warehouse()
+    fact_upkeep.store_by_month(store)
+    assert Counter(store.warehouse().sale.collect()) == Counter(before.sale.collect())
+    batches = fact_upkeep.load_deliveries(spark, store, staged, RUN)
+    loaded = store.version()
+    whole = store.warehouse().sale
+    at_once = loads.load_fact_sales(staged, before.sale, before.date, before.product, before.store, RUN).table
+    assert sales(whole) == sales(before.sale) + sales(at_once)
+
+    files = {r.year_month: r for r in fact_upkeep.compact_fact(spark, store).collect()}
+    assert sum(r.files_before for r in files.values()) > len(files) == sum(r.files_after for r in files.values())
+    assert sum(r.fact_rows for r in files.values()) == whole.count()
+    # Readers of the old version still find its files, and the new one has the same rows.
+    assert Counter(whole.collect()) == Counter(store.warehouse().sale.collect())
+    held = files_below(str(tmp_path))
+    assert all(r.files_before == r.files_after for r in fact_upkeep.compact_fact(spark, store).collect())
+    assert files_below(str(tmp_path)) == held
+    assert fact_upkeep.superseded_paths(store).count() > 0
+
+    store.publish(store.paths(loaded))
+    delivery, batch = sorted(batches.items())[1]
+    removed = fact_upkeep.withdraw_delivery(spark, store, staged, delivery, batch, RUN).collect()
+    others = staged.where(F.col("load_datetime") != F.lit(delivery).cast("timestamp_ntz"))
+    without = loads.load_fact_sales(others, before.sale, before.date, before.product, before.store, RUN).table
+    left = store.warehouse().sale
+    assert sales(left) == sales(before.sale) + sales(without)
+    assert len(removed) - sum(r.replaced_by is not None for r in removed) == whole.count() - left.count() > 0
+    fact_upkeep.load_deliveries(spark, store, staged, RUN)
+    assert store.warehouse().sale.count() == left.count()

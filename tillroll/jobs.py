@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import constraints
-from tillroll.plans import admin, calendar, cleansing, kpis, loads, pipeline, prices, quality, reports, returns
+from tillroll.plans import admin, calendar, cleansing, fact_upkeep, kpis, loads, pipeline, prices, quality, reports, returns
 from tillroll.plans.dictionary import data_dictionary as describe_columns
 from tillroll.plans.forecast import demand_forecast as forecast_units
 from tillroll.plans.guarded import guarded_sales_load as load_guarded
@@ -448,8 +448,32 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def sales_for_period(spark: SparkSession, folder: str, first: date = date(2023, 11, 15),
                      last: date = date(2024, 2, 14)) -> DataFrame:
     """The monthly sales report for a range of days, from a fact stored by month."""
-    wh = read_warehouse(spark, folder)
-    return reports.sales_for_period(wh.with_tables(sale=fact_layout(spark, folder)), first, last)
+    store = adopt_folder(spark, folder, new_workspace(spark, "by-month"))
+    fact_upkeep.store_by_month(store)
+    by_month = store.fact(store.paths()["fact_sales"])
+    return reports.sales_for_period(store.warehouse().with_tables(sale=by_month), first, last)
+
+
+def compact_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the staged deliveries one by one, then merge the small files that they leave."""
+    store = adopt_folder(spark, folder, new_workspace(spark, "compact"))
+    fact_upkeep.store_by_month(store)
+    staging = read_staging(spark, folder)
+    fact_upkeep.load_deliveries(spark, store, staging.sale, _staged_run_ts(staging))
+    return fact_upkeep.compact_fact(spark, store)
+
+
+def withdraw_sales_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staged deliveries, then take the second one back out of the fact."""
+    store = adopt_folder(spark, folder, new_workspace(spark, "withdraw"))
+    staging = read_staging(spark, folder)
+    run_ts = _staged_run_ts(staging)
+    loaded = fact_upkeep.load_deliveries(spark, store, staging.sale, run_ts)
+    if len(loaded) < 2:
+        return spark.createDataFrame(
+            [], "sale_id string, revenue_aud decimal(12,2), replaced_by timestamp_ntz, new_revenue_aud decimal(12,2)")
+    delivery, batch = sorted(loaded.items())[1]
+    return fact_upkeep.withdraw_delivery(spark, store, staging.sale, delivery, batch, run_ts)
 
 
 def load_price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import hashlib
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -33,7 +33,7 @@ from tillroll.plans.admin import row_counts
 from tillroll.schemas import STAGE_COLUMNS
 from tillroll.sources.csv import csv_by_name, stage_file
 from tillroll.sources.loaded_ids import LoadedIds
-from tillroll.sources.store import APPLIED, FACT, WarehouseStore
+from tillroll.sources.store import APPLIED, FACT, WITHDRAWN, WarehouseStore
 from tillroll.sources.tables import STAGE_TABLES, WAREHOUSE_TABLES, Staging
 
 LOG = logging.getLogger(__name__)
@@ -165,6 +165,9 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
     LOG.info("warehouse load started at %s", datetime.now().strftime("%Y-%m-%d %H:%M:%S"))
     base_version = store.version()
     paths = store.paths(base_version)
+    if withdrawn := paths.get(WITHDRAWN):
+        times = [loads.time_literal(datetime.fromisoformat(time)) for time in withdrawn]
+        staging = replace(staging, sale=staging.sale.where(~F.coalesce(F.col(loads.DELIVERY).isin(times), F.lit(False))))
     folders = run_folders(store, staging, base_version)
     applied = folders.run.rpartition("-")[2]
     tables = {t: store.fact(paths[t]).drop("year_month") if t == FACT else spark.read.parquet(*paths[t]) for t in STEPS}
@@ -221,8 +224,8 @@ def full_warehouse_load(spark: SparkSession, staging: Staging, store: WarehouseS
 
 def append_facts(spark: SparkSession, store: WarehouseStore, rows: DataFrame,
                  name: str) -> DataFrame:
-    """Append fact rows as a new batch and publish them; returns the batch."""
-    paths = store.paths()
+    """Append fact rows as a new batch, named after the version and ``name``, and publish them."""
+    paths, name = store.paths(), f"v{store.version() + 1}-{name}"
     known = store.loaded_ids(paths)
     added_paths = store.write_fact(rows, name)
     added = store.fact(added_paths).drop("year_month")

@@ -31,8 +31,9 @@ MANIFEST_SCHEMA = "table string, position int, path string"
 
 FACT = "fact_sales"
 YEAR_MONTH = "int(floor(date_key / 100))"
-# Entries beside the tables: the table of loaded ids, its batches and the largest sale key; applied staging.
-ID_TABLE, ID_BATCHES, APPLIED = "loaded_ids", "loaded_id_batches", "applied_staging"
+# Entries beside the tables: the table of loaded ids, its batches and the largest sale key; applied staging;
+# and sales deliveries that were withdrawn.
+ID_TABLE, ID_BATCHES, APPLIED, WITHDRAWN = "loaded_ids", "loaded_id_batches", "applied_staging", "withdrawn_deliveries"
 
 
 @dataclass
@@ -115,12 +116,14 @@ class WarehouseStore:
             return self.spark.createDataFrame([], nullable(FACT_SALES)).withColumn("year_month", F.expr(YEAR_MONTH))
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def write_fact(self, rows: DataFrame, batch: str) -> list[str]:
+    def write_fact(self, rows: DataFrame, batch: str, spread: bool = True) -> list[str]:
         """Write fact rows as a batch stored by month; returns its paths, which are not published yet.
 
-        Small months get one file each, and a large month is split over tasks.
+        Small months get one file each, and a large month is split over tasks.  Without ``spread``
+        the rows stay in the partitions that they are in.
         """
-        (rows.withColumn("year_month", F.expr(YEAR_MONTH)).hint("rebalance", "year_month")
+        rows = rows.withColumn("year_month", F.expr(YEAR_MONTH))
+        ((rows.hint("rebalance", "year_month") if spread else rows)
          .write.mode("overwrite").partitionBy("year_month").parquet(f"{self.fact_dir}/batch={batch}"))
         return self.months_of(batch)
 

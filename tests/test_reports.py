@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,7 +12,7 @@ import pytest
 
 from tillroll import schemas
 from tillroll.plans import admin, cleansing, kpis, loads, reports
-from tillroll.sources.tables import Warehouse
+from tillroll.sources.tables import Warehouse, read_warehouse
 
 D1, D2 = datetime(2025, 1, 5, 2, 0), datetime(2025, 1, 12, 2, 0)
 
@@ -159,3 +162,20 @@ def test_store_upsert_changes_name_area_and_flag_only(spark, warehouse):
     assert got[4] == ("STR4", "Fourth", "WA", None, True)
     assert len(got) == 4
     assert [r.reason for r in result.rejects.collect()] == ["missing_key"] * 2
+
+
+def test_rank_of_a_view_equals_that_of_the_report(spark, small_folder):
+    """The view numbers totals lazily, the report in ranges."""
+    wh = read_warehouse(spark, small_folder)
+    columns = ["product_id", "total_revenue_aud", "revenue_rank"]
+    view = {tuple(r) for r in reports.product_performance(wh, materialize=False).select(*columns).collect()}
+    assert view == {tuple(r) for r in reports.product_performance(wh).select(*columns).collect()}
+
+
+def test_measures_combine_before_they_are_shuffled(spark, small_folder):
+    """Only ids and group keys move for every sale."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        reports.store_performance(read_warehouse(spark, small_folder)).explain("formatted")
+    for exchange in re.findall(r"Exchange\nInput \[\d+\]: (.*)", text.getvalue()):
+        assert not ("sale_id" in exchange and "revenue" in exchange), exchange

@@ -9,14 +9,19 @@ share one rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.keys import number_rows
 
 
-def dense_rank_desc(df: DataFrame, value: str, rank: str) -> DataFrame:
-    """Append ``rank``: dense rank of ``value`` descending, nulls last sharing a rank."""
+def dense_rank_desc(df: DataFrame, value: str, rank: str, lazy: bool = False) -> DataFrame:
+    """Append ``rank``: dense rank of ``value`` descending, nulls last sharing a rank.
+
+    Numbering large tables runs jobs at once.  With ``lazy`` it does not, and one task numbers
+    the distinct values, which suits a value per member of a dimension.
+    """
     distinct = df.select(F.col(value).alias("_v")).distinct()
-    numbered = number_rows(distinct, [F.col("_v").desc_nulls_last()], rank)
+    order = F.col("_v").desc_nulls_last()
+    numbered = distinct.withColumn(rank, F.row_number().over(Window.orderBy(order))) if lazy else number_rows(distinct, [order], rank)
     return df.join(numbered, df[value].eqNullSafe(numbered["_v"]), "left").drop("_v")

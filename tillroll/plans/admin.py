@@ -6,7 +6,7 @@ defaults and fault injection for drills.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +43,10 @@ def warehouse_init(spark: SparkSession, location: str, reset: bool = False) -> D
     return spark.createDataFrame(rows, "namespace string, table_name string, columns int")
 
 
-def _lazy_sales_yoy(wh: Warehouse) -> DataFrame:
-    return reports.sales_yoy(wh, materialize=False)
-
-
 REPORTS = {
     "vw_sales_monthly": reports.sales_monthly,
-    "vw_sales_yoy": _lazy_sales_yoy,
-    "vw_product_performance": reports.product_performance,
+    "vw_sales_yoy": partial(reports.sales_yoy, materialize=False),
+    "vw_product_performance": partial(reports.product_performance, materialize=False),
     "vw_store_performance": reports.store_performance,
     "vw_seasonality": reports.seasonality,
     "vw_supplier_analysis": reports.supplier_analysis,

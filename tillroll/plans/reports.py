@@ -34,8 +34,16 @@ def _sum(col: str, dtype: T.DataType = MONEY) -> Column:
 
 
 def _with_transactions(rows: DataFrame, keys: list[str], name: str, aggs: list[Column]) -> DataFrame:
-    """Aggregate per ``keys``, with the number of distinct sales first; one pass over ``rows``."""
-    return rows.groupBy(*keys).agg(F.count_distinct("sale_id").alias(name), *aggs)
+    """Aggregate per ``keys``, with the number of distinct sales first.
+
+    Sale ids are nearly unique, so counting them beside the sums would shuffle the measures of
+    every row.  Here only keys and ids are shuffled per row, and the sums combine before theirs.
+    """
+    sums = rows.groupBy(*keys).agg(*aggs)
+    ids = rows.select(*keys, "sale_id").distinct().groupBy(*keys).agg(F.count("sale_id").alias(name))
+    # Every group has one row of each kind, which meet without a join on keys that may be null.
+    measures = [c for c in sums.columns if c not in keys]
+    return ids.unionByName(sums, allowMissingColumns=True).groupBy(*keys).agg(*[F.max(c).alias(c) for c in (name, *measures)])
 
 
 def star(wh: Warehouse, date_cols: list[str], store_cols: list[str], product_cols: list[str],
@@ -153,15 +161,23 @@ def _product_sales(wh: Warehouse) -> DataFrame:
     ])
 
 
-def product_performance(wh: Warehouse) -> DataFrame:
-    """Sales, margins, price range and revenue rank for every product, sold or not."""
+def product_performance(wh: Warehouse, materialize: bool = True) -> DataFrame:
+    """Sales, margins, price range and revenue rank for every product, sold or not.
+
+    With ``materialize`` the sales per product are written once, and both the rank and the
+    report read them.  Without it nothing runs until the report is read, as a SQL view must.
+    """
+    sales = _product_sales(wh)
+    if materialize:
+        checkpoint_root(wh.sale.sparkSession)
+        sales = sales.checkpoint(eager=True)
     supplier = wh.supplier.select(
         F.col("supplier_id").alias("_sid"), "supplier_name",
         F.col("country").alias("supplier_country"), "lead_time_days", "reliability_score")
-    products = wh.product.join(_product_sales(wh), "product_key", "left")
+    products = wh.product.join(sales, "product_key", "left")
     products = products.join(bounded_broadcast(supplier),
                              products.supplier_id == supplier._sid, "left")
-    ranked = dense_rank_desc(products, "total_revenue_aud", "revenue_rank")
+    ranked = dense_rank_desc(products, "total_revenue_aud", "revenue_rank", lazy=not materialize)
     return ranked.select(
         "product_id", "product_name", "category", "subcategory", "brand", "unit_cost_aud",
         "unit_price_aud",

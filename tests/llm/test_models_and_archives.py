@@ -184,3 +184,21 @@ def test_equal_scores_come_by_smaller_id(spark):
 
 def test_shelves_hold_neighbouring_leaves_or_parts_of_one():
     assert _shelves({3: 100, 5: 3000, 6: 2000, 9: 10_000, 10: 5}) == {3: (0, 1), 5: (0, 1), 6: (1, 1), 9: (2, 3), 10: (5, 1)}
+
+
+def test_windows_span_the_cuts_of_long_texts():
+    """A long text scores as if it were read at once."""
+    draw = np.random.default_rng(7)
+    words = np.array([b"ab", b"cde", b"fghij", b"klmnopq", b"x"])
+    texts = [b" ".join(draw.choice(words, count)) for count in (3, 700_000, 40, 400_000, 0)]
+    assert sum(len(t) > CHUNK_BYTES for t in texts) == 2
+    net = toxicity._empty_network(3)
+    net.vectors[:-1] = draw.normal(size=net.vectors[:-1].shape)
+    net.leave[:] = draw.normal(size=net.leave.shape)
+    tables = net.tables()
+    want = []
+    for text in texts:
+        inputs = np.concatenate([part for _, _, part in toxicity.word_inputs([text])])
+        places, _ = toxicity.windows(np.array([len(inputs)]))
+        want.append(max(toxicity.window_scores(net, inputs, places[at:at + 4096], tables).max() for at in range(0, len(places), 4096)))
+    assert np.allclose(toxicity._scores(texts, net, tables), 1 / (1 + np.exp(-np.array(want) - net.shift)), atol=1e-6)

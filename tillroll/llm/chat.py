@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 TURN, BODY, END = "<|turn|>", "<|text|>", "<|end|>"
 
-#: Strings that common chat templates treat as control tokens, and what a text holds instead.
+#: Characters that begin control strings of common chat templates (such as <s> or [INST]), and
+#: what a text holds instead.  Escaping each one keeps parts from forming such a string together.
 #: The ampersand comes first, so that every escape can be told from ordinary text.
-ESCAPES = {"&": "&amp;", "<|": "&lt;|", "<s>": "&lt;s>", "</s>": "&lt;/s>", "[INST]": "&#91;INST]", "[/INST]": "&#91;/INST]"}
-_PLAIN = {"&lt;": "<", "&#91;": "[", "&amp;": "&"}
+ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
+ATTACHMENTS = ("image", "audio", "document")
 PART_TYPE = "struct<type: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
 
 # Tokens that attachments expand to: one for each image patch, audio second and page share.
@@ -30,7 +31,7 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    for held, plain in _PLAIN.items():
+    for plain, held in reversed(ESCAPES.items()):
         text = F.replace(text, F.lit(held), F.lit(plain))
     return text
 
@@ -43,9 +44,9 @@ def text_part(text: Column) -> Column:
 
 
 def visit_text(part: Column) -> Column:
-    """The text that a part adds to its turn."""
-    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), escape(F.coalesce(part["type"], F.lit("unknown"))), F.lit("|>")))
+    """The text that a part adds to its turn; attachments of other types share one placeholder."""
+    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).when(
+        part["type"].isin(*ATTACHMENTS), F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(F.lit("<|attachment|>"))
 
 
 def visit_tokens(part: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -224,7 +225,17 @@ def train_toxicity(examples: DataFrame) -> Network:
 
 def _scores(texts: Sequence[bytes | None], net: Network, tables: np.ndarray) -> np.ndarray:
     worst = np.full(len(texts), -30.0)
-    for first, counts, inputs in word_inputs(texts):
+    held = np.zeros((0, 3), np.int32)
+    for (first, counts, inputs), after in pairwise(chain(word_inputs(texts), [(-1, None, None)])):
+        inputs, counts = np.concatenate([held, inputs]), counts + len(held)
+        held = held[:0]
+        if after[0] == first:
+            # A long text goes on: windows stay where they would be without the cut.
+            last = max(0, (len(inputs) - WINDOW) // STRIDE * STRIDE)
+            held, inputs = inputs[last:], inputs[:last + WINDOW]
+            if len(inputs) < WINDOW:
+                continue
+            counts = np.array([len(inputs)])
         places, owner = windows(counts)
         np.maximum.at(worst, first + owner, window_scores(net, inputs, places, tables))
     return 1 / (1 + np.exp(-(worst + net.shift).clip(-30, 30)))

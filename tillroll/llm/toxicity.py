@@ -148,12 +148,16 @@ def slopes(net: Network, inputs: np.ndarray, labels: np.ndarray) -> tuple[dict[s
 
 def window_scores(net: Network, inputs: np.ndarray, places: np.ndarray, tables: np.ndarray) -> np.ndarray:
     """Log-odds of windows given as word positions; -1 marks steps without a word."""
-    entered = tables[inputs[:, 0]] + tables[inputs[:, 1]] + tables[inputs[:, 2]]
-    entered = np.concatenate([entered, 3 * tables[-1:]]).reshape(-1, 2, 3 * HIDDEN) + net.offset[:, 0]
-    scores = []
-    for at in range(0, len(places), 2048):
-        some = places[at:at + 2048].T
-        turned = np.stack([entered[some, 0], entered[some[::-1], 1]], axis=1)
+    words, scores = np.concatenate([inputs, np.full((1, 3), _BLANK, np.int32)]), []
+    # Few windows at a time, as the network's inputs are many times larger than the words.
+    for at in range(0, len(places), 512):
+        some = places[at:at + 512].T
+        each = words[some]
+        entered = tables[each[..., 0]]
+        entered += tables[each[..., 1]]
+        entered += tables[each[..., 2]]
+        entered = entered.reshape(*some.shape, 2, 3 * HIDDEN) + net.offset[:, 0]
+        turned = np.stack([entered[:, :, 0], entered[::-1, :, 1]], axis=1)
         scores.append(net.pool(net.read(turned)[0], some < 0)[3])
     return np.concatenate(scores)
 

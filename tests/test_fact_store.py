@@ -56,8 +56,20 @@ def test_loaded_ids_are_found_without_moving_them(spark, tmp_path):
     assert again.among(other.createDataFrame([("S899",), ("S900",)], "_nsid string")).count() == 1
 
 
-def test_a_load_that_breaks_a_rule_changes_nothing(spark, small_folder, tmp_path):
-    """A made-up delivery names a store with more characters than the declared length."""
+def test_long_names_load_as_staged(spark, small_folder, tmp_path):
+    """Made-up deliveries name products and stores with more characters than the declared length."""
+    store, staging = adopt_folder(spark, small_folder, str(tmp_path)), read_staging(spark, small_folder)
+    names = {"product": F.concat(F.repeat(F.lit("x"), 201), "product_id"), "store": F.concat(F.repeat(F.lit("y"), 201), "store_id")}
+    longer = replace(staging, **{t: getattr(staging, t).withColumn(f"{t}_name", name) for t, name in names.items()})
+    loaded = {r.table_name: r for r in pipeline.full_warehouse_load(spark, longer, store, RUN).collect()}
+    for table in names:
+        held = getattr(store.warehouse(), table).where(F.col(f"{table}_name").rlike("^[xy]{201}"))
+        assert held.count() >= loaded[f"dim_{table}"].inserted > 0
+
+
+def test_a_load_that_breaks_a_rule_changes_nothing(spark, small_folder, tmp_path, monkeypatch):
+    """A made-up delivery names a store with more characters than the declared length, which is enforced here."""
+    monkeypatch.setattr(pipeline, "WAIVED", pipeline.WAIVED - {("wh_store", "length", "store_name")})
     store, staging = adopt_folder(spark, small_folder, str(tmp_path)), read_staging(spark, small_folder)
     long_names = replace(staging, store=staging.store.withColumn("store_name", F.repeat(F.lit("x"), 201)))
     with pytest.raises(ConstraintViolation) as refused:

@@ -173,6 +173,13 @@ def test_redacted_documents_are_counted_again(spark, ranks):
     assert last.text.endswith("[redacted]") and 0 < last.n_encoded < 200
 
 
+def test_long_runs_of_digits_are_redacted(spark):
+    """A made-up text has more digits in a row than a recursive match has stack for."""
+    digits = spark.range(1).selectExpr("concat('no. ', repeat('7', 50000), ' end') AS text")
+    (edits,), = digits.select(redactions(digits["text"])).collect()
+    assert [tuple(edit) for edit in edits] == [(4, 50004, "[redacted]")]
+
+
 def test_equal_scores_come_by_smaller_id(spark):
     """Different vectors may score the same; the smallest ids must win, also across shelves."""
     draw = np.random.default_rng(3)

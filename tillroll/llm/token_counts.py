@@ -27,6 +27,9 @@ BLOCK_PRETOKENS = 64
 LOOK_AHEAD = 2
 _REMEMBERED = 200_000
 
+# Texts that a worker holds as Python values at a time.
+ROWS_AT_ONCE = 256
+
 EDIT_TYPE = "array<struct<start: int, end: int, text: string>>"
 
 
@@ -141,6 +144,13 @@ def _ship(docs: DataFrame, ranks: str) -> str:
     return ranks.rstrip("/").rpartition("/")[2]
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as thousands of long texts at once would not fit in memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def count_tokens(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Count the tokens of whole texts and keep each text's tree.
 
@@ -152,7 +162,7 @@ def count_tokens(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
     name = _ship(docs, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             done = [_counter(name).blocks(text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([sum(t) for _, t in done], pa.int64()),
@@ -177,7 +187,7 @@ def apply_edits(counted: DataFrame, ranks: str, key: str = "doc_id", edits: str
     columns = [key, "text", "n_tokens", "block_chars", "block_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             keys, *old = (batch.column(i) for i in range(6))
             out = [[], [], [], [], []]
             for text, total, chars, tokens, changes in zip(*(c.to_pylist() for c in old), strict=True):
@@ -198,8 +208,9 @@ def apply_edits(counted: DataFrame, ranks: str, key: str = "doc_id", edits: str
         run, f"`{key}` {kind}, text string, n_tokens long, block_chars array<int>, block_tokens array<int>, n_encoded long")
 
 
-#: Mail addresses, and runs of ten or more digits with usual separators.
-PERSONAL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+?\d(?:[ ().-]{0,2}\d){9,}"
+#: Mail addresses, and runs of ten or more digits with usual separators.  The last repetition gives
+#: nothing back, so that Java matches long runs in a loop and not by recursion, which overflows the stack.
+PERSONAL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+?\d(?:[ ().-]{0,2}\d){9,}+"
 
 
 def redactions(text: Column, pattern: str = PERSONAL, replacement: str = "[redacted]") -> Column:

@@ -111,6 +111,12 @@ def test_number_rows_dense_and_ordered(spark, small_rows):
     assert [by_key[k] for k in sorted(by_key)] == list(range(42, 1042))
 
 
+def test_numbered_rows_move_once(spark, capsys):
+    number_rows(spark.range(50), ["id"], "key", parts=3, small_rows=0).explain()
+    # Only the row counts of the ranges are grouped.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_dense_rank_desc(spark):
     values = [5, 3, None, 5, 1, None, 3, 7]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")

@@ -103,6 +103,8 @@ def test_upkeep_of_the_stored_fact(spark, request, tmp_path, which):
     fact_upkeep.store_by_month(store)
     assert Counter(store.warehouse().sale.collect()) == Counter(before.sale.collect())
     batches = fact_upkeep.load_deliveries(spark, store, staged, RUN)
+    # The table of loaded ids is built once, and then follows the deliveries.
+    assert len(os.listdir(tmp_path / "loaded_ids")) == 1
     loaded = store.version()
     whole = store.warehouse().sale
     at_once = loads.load_fact_sales(staged, before.sale, before.date, before.product, before.store, RUN).table

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,10 @@ def load_deliveries(spark: SparkSession, store: WarehouseStore, staged: DataFram
         if delivery.isoformat() in paths.get(WITHDRAWN, []):
             continue
         lines = staged.where(F.col(DELIVERY) == time_literal(delivery))
-        loaded = loads.load_fact_sales(lines, wh.sale, wh.date, wh.product, wh.store, run_ts, store.loaded_ids(paths))
+        known = store.loaded_ids(paths)
+        loaded = loads.load_fact_sales(lines, wh.sale, wh.date, wh.product, wh.store, run_ts, known)
         batches[delivery] = f"v{store.version() + 1}-delivery"
-        append_facts(spark, store, loaded.table, "delivery")
+        append_facts(spark, store, loaded.table, "delivery", known)
     return batches
 
 
@@ -73,13 +75,11 @@ def compact_fact(spark: SparkSession, store: WarehouseStore, file_bytes: int = F
     after = {m.year_month: m.files for m in months}
     if crowded:
         merged = [p for p in paths[FACT] if store.by_month(p) and month_of(p) in crowded]
-        wanted = F.broadcast(spark.createDataFrame(list(crowded.items()), "month int, wanted long"))
-        rows = store.fact(merged)
-        # Each file of the result is written by one task.
-        dealt = (rows.join(wanted, rows.year_month.eqNullSafe(wanted.month)).withColumn("file", F.expr("pmod(xxhash64(sale_key), wanted)"))
-                 .repartition("year_month", "file").sortWithinPartitions("year_month", "date_key", "store_key"))
+        # Each file of the result is written by one task, which reads its share of the month's files: no row is shuffled.
+        whole = [store.fact([p for p in merged if month_of(p) == month]).drop("year_month").coalesce(wanted)
+                 .sortWithinPartitions("date_key", "store_key") for month, wanted in crowded.items()]
         batch = f"v{store.version() + 1}-merged"
-        written = store.write_fact(dealt.select(*rows.drop("year_month").columns), batch, spread=False)
+        written = store.write_fact(reduce(DataFrame.unionByName, whole), batch, spread=False)
         names = store.fact(written).inputFiles()
         for path in written:
             after[month_of(path)] = sum(f"/batch={batch}/{path.rpartition('/')[2]}/" in name for name in names)

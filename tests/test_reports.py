@@ -62,6 +62,18 @@ def test_rolling_revenue_covers_thirty_days(warehouse):
     assert got == {20240101: (10, 10), 20240130: (5, 15), 20240131: (1, 6), 20240215: (0, 6)}
 
 
+def test_monthly_sales_are_grouped_without_their_attributes(spark, warehouse, capsys):
+    """Products 1 and 3 share all attributes, as do stores 1 and 3; brands and cities are null."""
+    report = reports.sales_monthly(warehouse([sale(20240105, 10), sale(20240120, 5, product=3, store=3), sale(20240105, 2, product=2),
+                                              sale(20240205, 1), sale(20240105, 4, store=2)]))
+    got = {(r.month, r.state, r.category): (r.transaction_count, r.total_revenue_aud) for r in report.collect()}
+    assert got == {(1, "NSW", "Food"): (2, 15), (1, "NSW", "Toys"): (1, 2), (2, "NSW", "Food"): (1, 1), (1, "VIC", "Food"): (1, 4)}
+    capsys.readouterr()
+    report.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line and "payment_method" in line]
+    assert dealt and not any("month_name" in line or "category" in line for line in dealt)
+
+
 def test_june_is_compared_with_the_june_before(warehouse):
     wh = warehouse([sale(20230605, 150), sale(20230630, 50), sale(20230501, 999), sale(20240603, 250)])
     got = {r.financial_year: tuple(r)[1:] for r in kpis.eofy_vs_prior_year(wh).collect()}

@@ -63,6 +63,13 @@ def test_classifiers_without_examples_score_all_rows(labelled):
     assert toxicity.drop_toxic(docs, net).columns == docs.columns
 
 
+def test_toxic_texts_are_dropped_few_at_a_time(spark, monkeypatch):
+    """The stand-in score is toxic only where a worker holds more than 256 of the made-up texts at once."""
+    monkeypatch.setattr(toxicity, "_scores", lambda texts, net, tables: np.full(len(texts), float(len(texts) > 256)))
+    docs = spark.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "concat('made up ', id) AS text")
+    assert toxicity.drop_toxic(docs, toxicity.fit([], np.zeros(0))).count() == 1000
+
+
 def test_factorisation_machine_scores_all_pairs():
     draw = np.random.default_rng(2)
     model = quality.FactorisationMachine(draw.normal(size=(10, 4)), 0.3)

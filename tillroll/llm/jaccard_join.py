@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.batches import in_parts
 from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import WHITE_SPACE, mix, words_of_texts
 from tillroll.operators.joins import bounded_broadcast
@@ -64,7 +65,7 @@ def shingled(docs: DataFrame, key: str, text: str, width: int, percent: int, who
     """Per row: its key, set size, 64-bit id of the set, and its shingles or their prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, ids, parts = [], [], []
             for _, words in words_of_texts(batch.column(1).to_pylist(), WHITE_SPACE):
                 found = shingle_set(words, width)

@@ -19,6 +19,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import in_parts
+
 #: How the tokenizer cuts texts into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,9 +29,6 @@ BLOCK_PRETOKENS = 64
 LOOK_AHEAD = 2
 _REMEMBERED = 200_000
 
-# Texts that a worker holds as Python values at a time.
-ROWS_AT_ONCE = 256
-
 EDIT_TYPE = "array<struct<start: int, end: int, text: string>>"
 
 
@@ -144,13 +143,6 @@ def _ship(docs: DataFrame, ranks: str) -> str:
     return ranks.rstrip("/").rpartition("/")[2]
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, as thousands of long texts at once would not fit in memory."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def count_tokens(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Count the tokens of whole texts and keep each text's tree.
 
@@ -162,7 +154,7 @@ def count_tokens(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
     name = _ship(docs, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_parts(batches):
+        for batch in in_parts(batches):
             done = [_counter(name).blocks(text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([sum(t) for _, t in done], pa.int64()),
@@ -187,7 +179,7 @@ def apply_edits(counted: DataFrame, ranks: str, key: str = "doc_id", edits: str
     columns = [key, "text", "n_tokens", "block_chars", "block_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_parts(batches):
+        for batch in in_parts(batches):
             keys, *old = (batch.column(i) for i in range(6))
             out = [[], [], [], [], []]
             for text, total, chars, tokens, changes in zip(*(c.to_pylist() for c in old), strict=True):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import in_parts
 from tillroll.llm.hashing import NOT_ALPHANUMERIC, mix, word_blocks
 
 TRAINING_TEXTS = 1200   # labelled texts of each class that a model is fitted on, at most
@@ -215,7 +216,7 @@ def train_toxicity(examples: DataFrame) -> Network:
     """Fit a network on a bounded table of ``label`` (0 or 1) and ``text`` (bytes)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
             for first, counts, inputs in word_inputs(batch.column(1).to_pylist()):
                 for i, part in enumerate(np.split(inputs, np.cumsum(counts)[:-1])):
@@ -269,7 +270,7 @@ def drop_toxic(docs: DataFrame, net: Network, threshold: float = THRESHOLD, text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = net.tables()
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(place).cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array(_scores(texts, net, tables) < threshold))
 

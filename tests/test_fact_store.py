@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.constraints import ConstraintViolation
+from tillroll.operators.keys import number_rows
 from tillroll.plans import fact_upkeep, loads, pipeline
 from tillroll.sources.loaded_ids import LoadedIds
 from tillroll.sources.store import adopt_folder
-from tillroll.sources.tables import read_staging
+from tillroll.sources.tables import read_staging, read_warehouse
 
 RUN = datetime(2025, 2, 1)
 
@@ -90,6 +91,16 @@ def test_a_load_that_breaks_a_rule_changes_nothing(spark, small_folder, tmp_path
     assert store.version() == 3 and store.warehouse().store.where("store_name = upper(store_name)").count() > 40
 
 
+def test_later_steps_read_only_the_columns_they_need(spark, small_folder):
+    """Classified and numbered sale lines are kept as compressed columns, not as whole rows."""
+    staged, wh = read_staging(spark, small_folder).sale, read_warehouse(spark, small_folder)
+    result = loads.load_fact_sales(staged, wh.sale, wh.date, wh.product, wh.store, RUN)
+    numbered = number_rows(result.extra["lines"].where("reason is null"), ["load_datetime", "_nsid"], "sale_key", small_rows=0)
+    assert "ReadSchema: struct<reason:string>" in plan_of(result.extra["lines"].select("reason"))
+    assert "ReadSchema: struct<_range_place:bigint>" in plan_of(numbered.select("sale_key"))
+    assert numbered.count() == result.table.count() > 0
+
+
 def sales(df: DataFrame) -> Counter:
     return Counter(map(tuple, df.drop("sale_key", "dw_insert_datetime").collect()))
 

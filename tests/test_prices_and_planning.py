@@ -97,6 +97,18 @@ def test_refreshed_report_equals_a_new_one(spark, small_folder):
     assert refresh_monthly_report(spark, store.warehouse(), path).where("changed").count() == 0
 
 
+def test_a_large_month_of_the_report_is_written_by_several_tasks(spark, medium_folder, tmp_path):
+    advised = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(advised, "16k")
+    try:
+        months = refresh_monthly_report(spark, read_warehouse(spark, medium_folder), str(tmp_path / "report")).collect()
+    finally:
+        spark.conf.unset(advised)
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert report.count() == sum(r.report_rows for r in months)
+    assert len(report.inputFiles()) > len(months)
+
+
 @pytest.mark.parametrize("size", ["small_folder", "medium_folder", "odd_folder"])
 def test_forecast_is_no_worse_than_last_year(spark, request, size):
     folder = request.getfixturevalue(size)

@@ -49,6 +49,7 @@ def refresh_monthly_report(spark: SparkSession, wh: Warehouse, path: str) -> Dat
     result = spark.createDataFrame(
         found, "year smallint, month smallint, report_rows bigint, total_revenue_aud decimal(22,2), changed boolean")
     changed = result.where("changed").select(*MONTH)
-    (fresh.join(F.broadcast(changed), MONTH, "left_semi").repartition(*MONTH)
+    # A large month is split over tasks, so no task grows with the sales of a month.
+    (fresh.join(F.broadcast(changed), MONTH, "left_semi").hint("rebalance", *MONTH)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*MONTH).parquet(path))
     return result
